@@ -132,29 +132,35 @@ def room_type_sentiment(listing_figures: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- vocabulary
 
 
-def document_terms(corpus: DataFrame, stop_words: Sequence[str]) -> Column:
-    """Words of two or more letters minus stop words (repeats kept, in
-    order), followed by each adjacent pair of them joined by a space."""
+def document_tokens(stop_words: Sequence[str]) -> Column:
+    """Words of two or more letters minus stop words, repeats kept, in order."""
     stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    tokens = F.filter(F.split(F.col("clean_comments"), " "), lambda t: (F.length(t) >= 2) & ~F.array_contains(stops, t))
-    pairs = F.when(
-        F.size(tokens) >= 2,
-        F.transform(F.sequence(F.lit(1), F.size(tokens) - 1), lambda i: F.concat(tokens[i - 1], F.lit(" "), tokens[i])),
-    ).otherwise(F.array().cast("array<string>"))
+    return F.filter(F.split(F.col("clean_comments"), " "), lambda t: (F.length(t) >= 2) & ~F.array_contains(stops, t))
+
+
+def with_pairs(tokens: Column) -> Column:
+    """The tokens followed by each adjacent pair of them joined by a space.
+    ``tokens`` should be a column reference: it is read twice."""
+    rest = F.greatest(F.size(tokens) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(tokens, 1, rest), F.slice(tokens, 2, rest), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.concat(tokens, pairs)
 
 
+def document_terms(corpus: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """One ``terms`` array per document: unigrams, then bigrams."""
+    return corpus.select(document_tokens(stop_words).alias("tokens")).select(with_pairs(F.col("tokens")).alias("terms"))
+
+
 def term_statistics(corpus: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """(term, document_frequency, term_count) over the corpus. Each document
-    sorts its terms once; a term counts for the document frequency at its
-    first position in the sorted array."""
-    terms = corpus.select(F.array_sort(document_terms(corpus, stop_words)).alias("t"))
-    marked = terms.select(
+    sorts its terms once; a term counts for the document frequency where it
+    differs from its sorted predecessor."""
+    sorted_terms = document_terms(corpus, stop_words).select(F.array_sort("terms").alias("t"))
+    t = F.col("t")
+    previous = F.concat(F.array(F.lit(None).cast("string")), F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))))
+    marked = sorted_terms.select(
         F.explode(
-            F.transform(
-                F.col("t"),
-                lambda x, i: F.struct(x.alias("term"), ((i == 0) | (F.col("t")[i - 1] != x)).alias("first")),
-            )
+            F.zip_with(t, previous, lambda x, p: F.struct(x.alias("term"), (p.isNull() | (p != x)).alias("first")))
         ).alias("e")
     )
     return marked.groupBy(F.col("e.term").alias("term")).agg(
@@ -195,10 +201,9 @@ def top_review_terms(corpus: DataFrame, stop_words: Sequence[str] | None = None,
 
     vocab = [r["term"] for r in vocab_rows]
     idf = [math.log((1.0 + n_docs) / (1.0 + r["document_frequency"])) + 1.0 for r in vocab_rows]
-    terms = document_terms(corpus, stops)
     vocab_arr = F.array(*[F.lit(v) for v in vocab])
     idf_arr = F.array(*[F.lit(x) for x in idf])
-    docs = corpus.select(terms.alias("terms"))
+    docs = document_terms(corpus, stops)
     tf = F.transform(vocab_arr, lambda v: F.size(F.filter(F.col("terms"), lambda t: t == v)).cast("double"))
     weighted = docs.select(F.zip_with(tf, idf_arr, lambda c, w: c * w).alias("w"))
     norm = F.sqrt(F.aggregate(F.col("w"), F.lit(0.0), lambda a, x: a + x * x))
