@@ -35,6 +35,14 @@ def round_half_away(c: Column | str, places: int) -> Column:
     return F.round(_col(c).cast("double") * F.lit(scale), 0) / F.lit(scale)
 
 
+def round_mean_half_away(c: Column | str, places: int, scale: int = 10) -> Column:
+    """Round a mean of decimal-valued measures half away from zero on its
+    decimal value: the double is first fixed at ``scale`` decimals, which
+    recovers a mean such as 0.53885 exactly, so the result does not depend
+    on the order in which partial sums were added."""
+    return F.round(_col(c).cast(f"decimal(38,{scale})"), places).cast("double")
+
+
 def strip_outer(c: Column | str) -> Column:
     """Remove leading and trailing white space, tabs and newlines included."""
     return F.regexp_replace(_col(c), OUTER_SPACE_PATTERN, "")

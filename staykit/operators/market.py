@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staykit.functions.numbers import round_half_away
+from staykit.functions.numbers import round_mean_half_away
 
 
 def _avg(c: str, places: int = 2) -> Column:
-    return round_half_away(F.avg(c), places)
+    return round_mean_half_away(F.avg(c), places)
 
 
 def _median(c: str, places: int = 2, approximate: bool = False, accuracy: int = 10000) -> Column:
     m = F.percentile_approx(c, 0.5, accuracy) if approximate else F.median(c)
-    return round_half_away(m, places)
+    return round_mean_half_away(m, places)
 
 
 def room_type_supply(fact_listing: DataFrame, approximate_median: bool = False) -> DataFrame:
@@ -99,7 +99,7 @@ def weekend_availability(fact_calendar_daily: DataFrame, dim_date: DataFrame) ->
         .groupBy("is_weekend")
         .agg(
             F.count(F.lit(1)).alias("calendar_records"),
-            round_half_away(F.avg(open_night), 4).alias("availability_rate"),
+            round_mean_half_away(F.avg(open_night), 4).alias("availability_rate"),
         )
         .orderBy(F.col("is_weekend").desc_nulls_last())
     )

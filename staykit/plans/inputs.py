@@ -98,7 +98,8 @@ def sql_half_even(e: str, places: int) -> str:
 
 
 def sql_half_away(e: str, places: int) -> str:
-    return f"(round(CAST({e} AS DOUBLE) * {10 ** places}.0) / {10 ** places}.0)"
+    """Half away from zero on the decimal value of a mean, as the Spark side."""
+    return f"CAST(round(CAST({e} AS DECIMAL(38,10)), {places}) AS DOUBLE)"
 
 
 def sql_lenient_flag(e: str) -> str:
