@@ -134,8 +134,9 @@ def room_type_sentiment(listing_figures: DataFrame) -> DataFrame:
 
 def document_tokens(stop_words: Sequence[str]) -> Column:
     """Words of two or more letters minus stop words, repeats kept, in order."""
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    return F.filter(F.split(F.col("clean_comments"), " "), lambda t: (F.length(t) >= 2) & ~F.array_contains(stops, t))
+    # ``isin`` with many literals becomes a hash-set lookup (InSet).
+    stops = sorted(set(stop_words))
+    return F.filter(F.split(F.col("clean_comments"), " "), lambda t: (F.length(t) >= 2) & ~t.isin(*stops))
 
 
 def with_pairs(tokens: Column) -> Column:
@@ -190,7 +191,8 @@ def top_review_terms(corpus: DataFrame, stop_words: Sequence[str] | None = None,
     ``k`` highest, ties by term.
 
     The vocabulary (at most ``size`` terms) is the only thing brought to the
-    driver; the weights are one global aggregate of per-document arrays."""
+    driver; per-document weights are (document, term) rows, at most ``size``
+    per document."""
     stops = default_stop_words() if stop_words is None else list(stop_words)
     vocab_rows = review_vocabulary(corpus, stops, min_df, max_df, size).collect()
     spark = corpus.sparkSession
@@ -201,17 +203,24 @@ def top_review_terms(corpus: DataFrame, stop_words: Sequence[str] | None = None,
 
     vocab = [r["term"] for r in vocab_rows]
     idf = [math.log((1.0 + n_docs) / (1.0 + r["document_frequency"])) + 1.0 for r in vocab_rows]
-    vocab_arr = F.array(*[F.lit(v) for v in vocab])
-    idf_arr = F.array(*[F.lit(x) for x in idf])
-    docs = document_terms(corpus, stops)
-    tf = F.transform(vocab_arr, lambda v: F.size(F.filter(F.col("terms"), lambda t: t == v)).cast("double"))
-    weighted = docs.select(F.zip_with(tf, idf_arr, lambda c, w: c * w).alias("w"))
-    norm = F.sqrt(F.aggregate(F.col("w"), F.lit(0.0), lambda a, x: a + x * x))
-    normalised = weighted.select(F.transform(F.col("w"), lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0))).alias("nw"))
-    sums = normalised.agg(F.array(*[F.sum(F.col("nw")[i]) for i in range(len(vocab))]).alias("s"))
-    scores = sums.select(F.posexplode("s").alias("pos", "total")).select(
-        F.element_at(vocab_arr, F.col("pos") + 1).alias("term"),
-        (F.col("total") / F.lit(float(n_docs))).alias("average_tfidf_score"),
+    # The vocabulary is at most ``size`` rows, so it is broadcast.
+    weights = spark.createDataFrame(list(zip(vocab, idf)), "term string, idf double")
+    # Each document becomes its vocabulary occurrences (a hash-set lookup
+    # per term); a row id keeps repeated documents apart.
+    docs = document_terms(corpus, stops).select(
+        F.monotonically_increasing_id().alias("doc"),
+        F.filter("terms", lambda t: t.isin(*vocab)).alias("terms"),
+    )
+    counts = docs.select("doc", F.explode("terms").alias("term")).groupBy("doc", "term").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    weighted = counts.join(F.broadcast(weights), "term").select("doc", "term", (F.col("c") * F.col("idf")).alias("w"))
+    # At most ``size`` rows per document, so the per-document window is small.
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc")))
+    scores = (
+        weighted.select("term", (F.col("w") / norm).alias("nw"))
+        .groupBy("term")
+        .agg((F.sum("nw") / F.lit(float(n_docs))).alias("average_tfidf_score"))
     )
     return scores.orderBy(F.col("average_tfidf_score").desc(), F.col("term").asc()).limit(k)
 
