@@ -176,3 +176,35 @@ def market_headlines(fact_listing: DataFrame, dim_host: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def neighbourhood_scorecard(master: DataFrame, sentiment_by_neighbourhood: DataFrame) -> DataFrame:
+    """One row per non-NULL neighbourhood: supply, availability, occupancy,
+    rating, median analysis price, calendar openness and review sentiment.
+
+    Calendar nights come from the master's listing-grain calendar figures,
+    so the calendar is not re-read; sentiment is the neighbourhood-level
+    table, joined on the key. Neighbourhoods without reviews get 0 reviews
+    and a NULL score."""
+    base = master.filter(F.col("neighbourhood_cleansed").isNotNull()).groupBy("neighbourhood_cleansed").agg(
+        F.count(F.lit(1)).alias("listing_count"),
+        F.avg("availability_365").alias("average_availability_365"),
+        F.avg("occupancy_rate_estimate").alias("average_occupancy_rate_estimate"),
+        F.avg("review_scores_rating").alias("average_review_score"),
+        F.median("analysis_price").cast("double").alias("median_analysis_price"),
+        F.coalesce(F.sum("total_calendar_days"), F.lit(0)).cast("bigint").alias("calendar_nights"),
+        F.sum("available_days").alias("_open"),
+    )
+    sentiment = sentiment_by_neighbourhood.select("neighbourhood_cleansed", "total_reviews", "average_sentiment_score")
+    return base.join(sentiment, "neighbourhood_cleansed", "left").select(
+        "neighbourhood_cleansed",
+        "listing_count",
+        "average_availability_365",
+        "average_occupancy_rate_estimate",
+        "average_review_score",
+        "median_analysis_price",
+        "calendar_nights",
+        F.try_divide(F.col("_open").cast("double"), F.col("calendar_nights")).alias("calendar_availability_rate"),
+        F.coalesce(F.col("total_reviews"), F.lit(0)).cast("bigint").alias("total_reviews"),
+        "average_sentiment_score",
+    )

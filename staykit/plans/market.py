@@ -184,3 +184,15 @@ UNION ALL
 SELECT 'host_concentration', coalesce(host_name, CAST(host_id AS VARCHAR)), listing_count,
        average_availability_365, average_number_of_reviews, NULL, NULL FROM q6"""
 
+
+
+def neighbourhood_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supply, availability, occupancy, rating, price, calendar openness and
+    sentiment per neighbourhood."""
+    from staykit.operators import review_text
+    from staykit.sources.raw import read_table
+
+    master = inputs.listing_master(spark, source_dir)
+    scored = review_text.review_sentiment(review_text.review_corpus(read_table(spark, source_dir, "reviews")))
+    sentiment = review_text.neighbourhood_sentiment(review_text.listing_sentiment(scored, master))
+    return market.neighbourhood_scorecard(master, sentiment)

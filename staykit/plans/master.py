@@ -17,6 +17,12 @@ from staykit.plans.inputs import (
 from staykit.sources.store import Workspace
 
 
+def clean_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned listings: parsed price, dates and rates, tidy categories,
+    valid coordinates only, host tenure and price per bedroom."""
+    return inputs.clean_listings(spark, source_dir)
+
+
 def clean_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every calendar row with parsed date, day name, weekend flag, parsed
     prices and a strict availability flag."""

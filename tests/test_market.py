@@ -46,3 +46,17 @@ def test_histogram_maximum_in_last_bin(spark):
     master = spark.createDataFrame([(1.0,), (2.0,), (5.0,)], "review_scores_rating double")
     bins = exploration.rating_histogram(spark, master).collect()
     assert bins[-1]["rating_count"] == 1 and bins[0]["rating_count"] == 1
+
+
+def test_scorecard_on_tables(spark, sf001):
+    from staykit.plans import inputs, market as plans_market, review_text
+
+    card = plans_market.neighbourhood_scorecard(spark, sf001).toPandas().set_index("neighbourhood_cleansed")
+    master = inputs.listing_master(spark, sf001).toPandas()
+    master = master[master.neighbourhood_cleansed.notna()]
+    by = master.groupby("neighbourhood_cleansed")
+    assert (card.listing_count == by.size().reindex(card.index)).all()
+    assert (card.calendar_nights == by.total_calendar_days.sum().reindex(card.index).astype("int64")).all()
+    sent = review_text.neighbourhood_sentiment(spark, sf001).toPandas().set_index("neighbourhood_cleansed")
+    joined = card.join(sent[["total_reviews"]], rsuffix="_s")
+    assert (joined.total_reviews == joined.total_reviews_s.fillna(0)).all()
