@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from staykit.plans import exploration, market, master
+from staykit.plans import exploration, market, master, review_text
 
 CASES = [
     ("clean_calendar", master.clean_calendar, master.CLEAN_CALENDAR_REFERENCE_SQL),
@@ -36,6 +36,12 @@ CASES = [
     ("eda_room_type_reviews", exploration.eda_room_type_reviews, exploration.EDA_ROOM_TYPE_REVIEWS_REFERENCE_SQL),
     ("monthly_availability", exploration.monthly_availability, exploration.MONTHLY_AVAILABILITY_REFERENCE_SQL),
     ("eda_top_hosts", exploration.eda_top_hosts, exploration.EDA_TOP_HOSTS_REFERENCE_SQL),
+    ("review_corpus", review_text.review_corpus, review_text.REVIEW_CORPUS_REFERENCE_SQL),
+    ("review_sentiment", review_text.review_sentiment, review_text.REVIEW_SENTIMENT_REFERENCE_SQL),
+    ("sentiment_summary", review_text.sentiment_summary, review_text.SENTIMENT_SUMMARY_REFERENCE_SQL),
+    ("listing_sentiment", review_text.listing_sentiment, review_text.LISTING_SENTIMENT_REFERENCE_SQL),
+    ("neighbourhood_sentiment", review_text.neighbourhood_sentiment, review_text.NEIGHBOURHOOD_SENTIMENT_REFERENCE_SQL),
+    ("room_type_sentiment", review_text.room_type_sentiment, review_text.ROOM_TYPE_SENTIMENT_REFERENCE_SQL),
 ]
 
 ORDERED = {name for name, _, sql in CASES if "ORDER BY" in sql.rsplit(")", 1)[-1]}
