@@ -1,4 +1,4 @@
-"""Segmentation and hypothesis tests on the sf0.01 tables: the contract
+"""Segmentation and hypothesis tests on the sf0.01 tables: the stated
 laws, checked against NumPy on the same rows."""
 
 from __future__ import annotations
