@@ -152,9 +152,10 @@ def listing_master(
     review figures, analysis price and neighbourhood figures (46 columns).
 
     The neighbourhood figures read the calendar-derived analysis price a
-    second time. With ``materialize`` the listing-grain calendar and review
-    summaries are checkpointed to the session's checkpoint folder first, so
-    the calendar is scanned and shuffled once and the lineage is cut."""
+    second time. With ``materialize`` the listing-grain calendar summary is
+    checkpointed to the session's checkpoint folder first, so the calendar
+    is scanned and shuffled once and the lineage is cut. The review summary
+    is read once and stays lazy."""
     from staykit.sources.raw import require_columns
 
     require_columns(clean_listings, "listings", ["id"])
@@ -165,6 +166,5 @@ def listing_master(
     rev = review_summary(clean_reviews)
     if materialize:
         cal = reliable_checkpoint(cal)
-        rev = reliable_checkpoint(rev)
     joined = attach_summaries(base, cal, rev)
     return attach_neighbourhood_metrics(analysis_price(joined))
