@@ -37,3 +37,11 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
 def test_calendar_is_aggregated_before_the_join(spark, sf001):
     text = plan_text(market.room_type_supply(spark, sf001))
     assert "partial_count" in text
+
+
+def test_profile_samples_are_limited_before_the_shuffle(spark, sf001):
+    from staykit.operators import profiling
+    from staykit.sources.raw import read_table_in_file_order
+
+    df, order = read_table_in_file_order(spark, sf001, "neighbourhoods")
+    assert plan_text(profiling.table_profile("neighbourhoods", df, order)).count("WindowGroupLimit") >= 2
