@@ -67,3 +67,14 @@ def test_profile_counts_and_samples(spark, odd_dir):
     assert (small.unique_count == small.approx_unique_count).all()
     big = merged[merged.unique_count >= 100]
     assert ((big.approx_unique_count - big.unique_count).abs() <= 0.05 * big.unique_count).all()
+
+
+def test_profiles_of_an_empty_table_list_every_column(spark):
+    from staykit.operators import profiling
+
+    empty = spark.createDataFrame([], "a string, b double, _file string, _row bigint")
+    exact = profiling.table_profile("t", empty, ["_file", "_row"]).collect()
+    approx = profiling.approx_table_profile("t", empty.drop("_file", "_row")).collect()
+    for rows in (exact, approx):
+        assert [r["column_name"] for r in sorted(rows, key=lambda r: r["pos"])] == ["a", "b"]
+        assert all(r["row_count"] == 0 and r["null_count"] == 0 and r["null_percentage"] == 0.0 for r in rows)
