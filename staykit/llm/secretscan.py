@@ -114,21 +114,22 @@ def random_ratio(token: Column, ratios: list[float]) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda total, step: total + F.coalesce(step, F.lit(0.0)))
 
 
-def scan(docs: DataFrame, ratios: list[float]) -> DataFrame:
-    """``doc_id``, ``text``, the ``credentials`` that the patterns find and
-    ``spans``, which adds random tokens that touch none of them. Spans are in
-    code points, end exclusive, by start, then kind. A null text counts as
-    empty and has none."""
-    found = whole_texts(docs).withColumn("credentials", credential_spans(F.col("text")))
-    tokens = found_spans(
-        F.col("text"), TOKEN, RANDOM, len(CREDENTIALS), lambda token: random_ratio(token, ratios) > LEAST_RATIO
+def free_tokens(text: Column, credentials: Column, ratios: list[float]) -> Column:
+    """Spans of random tokens that touch none of ``credentials``."""
+    tokens = found_spans(text, TOKEN, RANDOM, len(CREDENTIALS), lambda token: random_ratio(token, ratios) > LEAST_RATIO)
+    return F.filter(
+        tokens, lambda t: ~F.exists(credentials, lambda c: (c["start"] < t["end"]) & (t["start"] < c["end"]))
     )
-    found = found.withColumn("tokens", tokens)
-    free = F.filter(
-        "tokens",
-        lambda t: ~F.exists("credentials", lambda c: (c["start"] < t["end"]) & (t["start"] < c["end"])),
-    )
-    return found.select("doc_id", "text", "credentials", F.sort_array(F.concat("credentials", free)).alias("spans"))
+
+
+def with_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
+    """``docs`` with the ``credentials`` that the patterns find in ``text``
+    and ``spans``, which adds random tokens that touch none of them. Spans are
+    in code points, end exclusive, by start, then kind. A null text has none."""
+    text = F.coalesce("text", F.lit(""))
+    found = docs.withColumn("credentials", credential_spans(text))
+    spans = F.concat("credentials", free_tokens(text, F.col("credentials"), ratios))
+    return found.withColumn("spans", F.sort_array(spans))
 
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
@@ -158,7 +159,7 @@ def scanned_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the patterns'
     spans and the list of all spans."""
     docs = read_documents(spark, source_dir)
-    found = scan(docs, train(labelled_tokens(docs)))
+    found = with_spans(docs.select("doc_id", "text"), train(labelled_tokens(docs)))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("credentials", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
