@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,51 +85,59 @@ def smallest_within(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchored_windows(text: bytes, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors, the first window filed under each, and the hashes of all
-    windows. A window that the text has had before starts a new row, so that
-    the windows of one row differ."""
+def anchored_windows(text: bytes, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors, the first window filed under each, whether the text has had
+    the windows from there on before, and the hashes of all windows."""
     data = np.frombuffer(text, dtype=np.uint8)
     starts, ends = units.spans(data)
     if len(starts) < units.window:
         none = np.zeros(0, dtype=np.uint64)
-        return none, none.astype(np.int64), none
+        return none, none.astype(np.int64), none.astype(bool), none
     hashes = run_hashes(BYTE_VALUES[data], starts, ends)
     at = np.arange(len(hashes))
     runs = run_hashes(hashes, at[: len(at) - units.run + 1], at[units.run - 1 :] + 1)
     anchors = smallest_within(runs, units.window - units.run + 1)
     windows = run_hashes(hashes, at[: len(anchors)], at[units.window - 1 :] + 1)
-    opens = np.ones(len(anchors), dtype=bool)
-    opens[np.unique(windows, return_index=True)[1]] = False
-    opens[0] = True
-    opens[1:] |= anchors[1:] != anchors[:-1]
-    first = np.flatnonzero(opens)
-    return anchors[first], first, windows
+    again = np.ones(len(anchors), dtype=bool)
+    again[np.unique(windows, return_index=True)[1]] = False
+    changes = (again[1:] != again[:-1]) | ((anchors[1:] != anchors[:-1]) & ~again[1:])
+    first = np.flatnonzero(np.concatenate(([True], changes)))
+    return anchors[first], first, again[first], windows
 
 
 def file_windows(units: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of windows by anchor. Windows that the same text has had before
+    need no comparison: their rows hold no hashes but the ``last`` window, and
+    go anywhere, so a text that says one thing over and over fills no group."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: dict[str, list] = {"anchor": [], "place": [], "version": [], "first": [], "windows": []}
+            columns: dict[str, list] = {"anchor": [], "place": [], "version": [], "first": [], "last": []}
+            windows: list[bytes] = []
             for place, version, text in zip(*(batch[c].to_pylist() for c in ("place", "version", "text"))):
-                anchors, first, hashes = anchored_windows(text.encode(), units)
+                anchors, first, again, hashes = anchored_windows(text.encode(), units)
                 data = hashes.view(np.uint8).reshape(-1, 8)[:, :WINDOW_BYTES].tobytes()
-                cuts = [*(first * WINDOW_BYTES).tolist(), len(data)]
-                columns["anchor"].append(anchors.view(np.int64))
+                ends = np.append(first[1:], len(hashes))
+                spread = mixed((first + place).astype(np.uint64))
+                columns["anchor"].append(np.where(again, spread, anchors).view(np.int64))
                 columns["place"].append(np.full(len(first), place))
                 columns["version"].append(np.full(len(first), version, dtype=np.int32))
                 columns["first"].append(first.astype(np.int32))
-                columns["windows"] += [data[a:b] for a, b in zip(cuts, cuts[1:])]
-            windows = pa.array(columns.pop("windows"), pa.binary())
-            if len(windows):
-                yield pa.RecordBatch.from_pydict({k: np.concatenate(v) for k, v in columns.items()} | {"windows": windows})
+                columns["last"].append(np.where(again, ends - 1, -1).astype(np.int32))
+                windows += [
+                    b"" if a else data[i * WINDOW_BYTES : j * WINDOW_BYTES]
+                    for i, j, a in zip(first.tolist(), ends.tolist(), again.tolist())
+                ]
+            if windows:
+                rows = {k: np.concatenate(v) for k, v in columns.items()}
+                yield pa.RecordBatch.from_pydict(rows | {"windows": pa.array(windows, pa.binary())})
 
     return run
 
 
 def later_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows ordered by anchor, place, version and first window: the runs
-    of windows that an earlier row, or the same text further up, holds too."""
+    of windows that stand in an earlier text, or further up in the same."""
     last_anchor, seen = None, np.zeros((0, 4), dtype=np.int64)
     for batch in batches:
         anchor, place, version, first = (
@@ -136,6 +145,9 @@ def later_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
         if not len(anchor):
             continue
+        within = batch.filter(pc.greater_equal(batch["last"], 0)).select(["place", "version", "first", "last"])
+        if within.num_rows:
+            yield within
         alike = anchor[1:] == anchor[:-1]
         shared = np.concatenate(([anchor[0] == last_anchor], alike)) | np.concatenate((alike, [True]))
         rows = np.flatnonzero(shared)
@@ -171,7 +183,7 @@ def repeated_runs(texts: DataFrame, units: Units) -> DataFrame:
     """For each ``place`` and ``version`` with repeats, ``runs``: first and
     last window of every run that stands earlier in the corpus too."""
     filed = texts.mapInArrow(
-        file_windows(units), "anchor bigint, place bigint, version int, first int, windows binary"
+        file_windows(units), "anchor bigint, place bigint, version int, first int, last int, windows binary"
     )
     ordered = filed.repartition("anchor").sortWithinPartitions("anchor", "place", "version", "first")
     repeats = ordered.mapInArrow(later_repeats, "place bigint, version int, first int, last int")
