@@ -33,6 +33,9 @@ TRAINING_DOCUMENTS = 2000
 FIRST, LAST = ord("+"), ord("z")
 WIDTH = LAST - FIRST + 1
 
+#: Weight, in counts, of a character's own share beside its pairs.
+BACKED = 10
+
 SPANS = "array<struct<start: int, rank: int, kind: string, end: int>>"
 
 
@@ -79,7 +82,7 @@ def labelled_tokens(docs: DataFrame, training_documents: int = TRAINING_DOCUMENT
     digest = F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)
     coded = F.base64(F.unhex(digest))
     random = drawn.select(F.explode(F.array(digest, coded, F.upper(coded))).alias("token"), F.lit(True).alias("is_random"))
-    word = F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0)))
+    word = F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9_-]{6,}"), F.lit(0)))
     words = drawn.select(word.alias("word"))
     ordinary = words.select(F.explode(F.array("word", F.upper("word"))).alias("token"), F.lit(False).alias("is_random"))
     return random.unionAll(ordinary)
@@ -93,16 +96,21 @@ def train(samples: DataFrame) -> list[float]:
     pairs = samples.where(F.char_length("token") > 1).select(
         "is_random", F.explode(F.transform(places, lambda i: F.substring(F.col("token"), i, F.lit(2)))).alias("pair")
     )
-    counts = {True: [0.5] * WIDTH**2, False: [0.5] * WIDTH**2}
+    counts = {True: [[0] * WIDTH for _ in range(WIDTH)], False: [[0] * WIDTH for _ in range(WIDTH)]}
     for is_random, pair, n in pairs.groupBy("is_random", "pair").count().collect():
         a, b = (ord(c) - FIRST for c in pair)
         if 0 <= a < WIDTH and 0 <= b < WIDTH:
-            counts[is_random][a * WIDTH + b] += n
-    rows = {k: [sum(v[a * WIDTH : (a + 1) * WIDTH]) for a in range(WIDTH)] for k, v in counts.items()}
-    return [
-        round(math.log(counts[True][i] / rows[True][i // WIDTH] * rows[False][i // WIDTH] / counts[False][i]), 3)
-        for i in range(WIDTH**2)
-    ]
+            counts[is_random][a][b] += n
+    random, ordinary = transitions(counts[True]), transitions(counts[False])
+    return [round(math.log(x / y), 3) for x, y in zip(random, ordinary)]
+
+
+def transitions(counts: list[list[int]]) -> list[float]:
+    """Probability of each character after each, row by row; after characters
+    with few counts, mostly the character's own share."""
+    totals = [sum(column) + 0.5 for column in zip(*counts)]
+    shares = [total / sum(totals) for total in totals]
+    return [(n + BACKED * share) / (sum(row) + BACKED) for row in counts for n, share in zip(row, shares)]
 
 
 def random_ratio(token: Column, ratios: list[float]) -> Column:
