@@ -146,7 +146,7 @@ def listing_master(
     clean_listings: DataFrame,
     clean_calendar: DataFrame,
     clean_reviews: DataFrame,
-    materialize: bool = True,
+    materialize: bool = False,
 ) -> DataFrame:
     """One row per cleaned listing: its 29 listing columns, calendar and
     review figures, analysis price and neighbourhood figures (46 columns).
@@ -154,8 +154,9 @@ def listing_master(
     The neighbourhood figures read the calendar-derived analysis price a
     second time. With ``materialize`` the listing-grain calendar summary is
     checkpointed to the session's checkpoint folder first, so the calendar
-    is scanned and shuffled once and the lineage is cut. The review summary
-    is read once and stays lazy."""
+    is scanned and shuffled once; ask for it where the whole master is
+    stored. Without it everything stays lazy, and a query that uses no
+    calendar column reads no calendar."""
     from staykit.sources.raw import require_columns
 
     require_columns(clean_listings, "listings", ["id"])

@@ -87,7 +87,7 @@ def superhost_rating_test(spark: SparkSession, master: DataFrame) -> DataFrame:
 
 def neighbourhood_availability_test(spark: SparkSession, master: DataFrame, min_size: int = 30) -> DataFrame:
     """H3: annual availability across neighbourhoods with enough listings."""
-    h = "H3: Annual availability differs across neighbourhoods"
+    h = "H3: Neighbourhoods differ in how many days a year listings are open"
     null_h = "All neighbourhoods share one distribution of availability_365."
     alt_h = "At least one neighbourhood's distribution of availability_365 differs."
     if not {"neighbourhood_cleansed", "availability_365"} <= set(master.columns):

@@ -69,19 +69,32 @@ def top_neighbourhood_occupancy(fact_listing: DataFrame, k: int = 10) -> DataFra
 
 
 def superhost_scores(fact_listing: DataFrame, dim_host: DataFrame) -> DataFrame:
-    """Rated listings joined to every host-dimension row of their host."""
-    rated = fact_listing.filter(F.col("review_scores_rating").isNotNull()).select(
-        "host_id", "review_scores_rating", "number_of_reviews"
+    """Rated listings joined to every host-dimension row of their host.
+
+    Both sides are counted by host first and the counts multiplied, so a host
+    with many listings and many dimension rows stays a few rows."""
+    rated = (
+        fact_listing.filter(F.col("review_scores_rating").isNotNull())
+        .groupBy("host_id", "review_scores_rating")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count("number_of_reviews").alias("counted"),
+            F.sum("number_of_reviews").alias("reviews"),
+        )
     )
-    hosts = dim_host.select("host_id", "host_is_superhost")
+    hosts = dim_host.groupBy("host_id", "host_is_superhost").agg(F.count(F.lit(1)).alias("times"))
+    times = F.coalesce("times", F.lit(1))
+    weight = F.col("listings") * times
     return (
         rated.join(hosts, "host_id", "left")
         .groupBy("host_is_superhost")
         .agg(
-            F.count(F.lit(1)).alias("listing_count"),
-            _avg("review_scores_rating").alias("average_review_score"),
-            _median("review_scores_rating").alias("median_review_score"),
-            _avg("number_of_reviews").alias("average_number_of_reviews"),
+            F.sum(weight).alias("listing_count"),
+            round_mean_half_away(F.sum(F.col("review_scores_rating") * weight) / F.sum(weight), 2).alias("average_review_score"),
+            round_mean_half_away(F.percentile("review_scores_rating", F.lit(0.5), weight), 2).alias("median_review_score"),
+            round_mean_half_away(
+                F.try_divide(F.sum(F.col("reviews") * times), F.sum(F.col("counted") * times)), 2
+            ).alias("average_number_of_reviews"),
         )
         .orderBy(F.col("average_review_score").desc_nulls_last(), F.col("host_is_superhost").desc_nulls_last())
     )
@@ -89,33 +102,42 @@ def superhost_scores(fact_listing: DataFrame, dim_host: DataFrame) -> DataFrame:
 
 def weekend_availability(fact_calendar_daily: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Share of nights open, weekend against weekday; NULL flags count as
-    closed, rows without a valid date form the NULL group. The date dimension
-    is tiny, so the join is a broadcast hash join chosen at run time."""
-    dates = dim_date.select("date", "is_weekend")
-    open_night = F.when(F.col("available_bool"), 1).otherwise(0)
+    closed, rows without a valid date form the NULL group. Nights are counted
+    by date first, so only a few hundred rows meet the date dimension."""
+    by_date = fact_calendar_daily.groupBy("date").agg(
+        F.count(F.lit(1)).alias("nights"), F.count_if(F.col("available_bool")).alias("open_nights")
+    )
     return (
-        fact_calendar_daily.select("date", "available_bool")
-        .join(dates, "date", "left")
+        by_date.join(dim_date.select("date", "is_weekend"), "date", "left")
         .groupBy("is_weekend")
         .agg(
-            F.count(F.lit(1)).alias("calendar_records"),
-            round_mean_half_away(F.avg(open_night), 4).alias("availability_rate"),
+            F.sum("nights").alias("calendar_records"),
+            round_mean_half_away(F.sum("open_nights") / F.sum("nights"), 4).alias("availability_rate"),
         )
         .orderBy(F.col("is_weekend").desc_nulls_last())
     )
 
 
 def host_concentration(fact_listing: DataFrame, dim_host: DataFrame, k: int = 10) -> DataFrame:
-    hosts = dim_host.select(F.col("host_id").alias("dim_host_id"), "host_name")
-    listings = fact_listing.select("listing_id", "host_id", "availability_365", "number_of_reviews")
+    """The ``k`` hosts with the most listings, counted by host before the
+    join to the host dimension (see ``superhost_scores``)."""
+    measures = ("availability_365", "number_of_reviews")
+    listings = fact_listing.groupBy(F.col("host_id").alias("listing_host_id")).agg(
+        F.count("listing_id").alias("listings"),
+        *[F.sum(c).alias(f"{c}_sum") for c in measures],
+        *[F.count(c).alias(f"{c}_count") for c in measures],
+    )
+    hosts = dim_host.groupBy("host_id", "host_name").agg(F.count(F.lit(1)).alias("times"))
+    times = F.coalesce("times", F.lit(1))
+
+    def mean(c: str) -> Column:
+        total = F.try_divide(F.sum(F.col(f"{c}_sum") * times), F.sum(F.col(f"{c}_count") * times))
+        return round_mean_half_away(total, 2).alias(f"average_{c}")
+
     return (
-        listings.join(hosts, listings["host_id"] == hosts["dim_host_id"], "left")
-        .groupBy(F.col("dim_host_id").alias("host_id"), "host_name")
-        .agg(
-            F.count("listing_id").alias("listing_count"),
-            _avg("availability_365").alias("average_availability_365"),
-            _avg("number_of_reviews").alias("average_number_of_reviews"),
-        )
+        listings.join(hosts, F.col("listing_host_id") == F.col("host_id"), "left")
+        .groupBy("host_id", "host_name")
+        .agg(F.sum(F.col("listings") * times).alias("listing_count"), *map(mean, measures))
         .orderBy(
             F.col("listing_count").desc(),
             F.col("host_id").asc_nulls_last(),

@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staykit.sources.store import reliable_checkpoint
+
 
 def exclusive_prefix_sum(df: DataFrame, order_col: str, weight_col: str, out_col: str, buckets: int | None = None) -> DataFrame:
     """Add ``out_col`` = sum of ``weight_col`` over rows with a smaller
@@ -36,7 +38,11 @@ def exclusive_prefix_sum(df: DataFrame, order_col: str, weight_col: str, out_col
     (one row per bucket, broadcast) add the totals of earlier buckets."""
     spark = df.sparkSession
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n_buckets, F.col(order_col)).withColumn("_bucket", F.spark_partition_id())
+    # Bucket bounds are sampled anew whenever the plan runs, so the bucketed
+    # values are stored before their totals and their rows are read.
+    ranged = reliable_checkpoint(
+        df.repartitionByRange(n_buckets, F.col(order_col)).withColumn("_bucket", F.spark_partition_id())
+    )
     totals = ranged.groupBy("_bucket").agg(
         F.sum(weight_col).alias("_bucket_total"),
         F.min(order_col).alias("_bucket_min"),
@@ -124,9 +130,9 @@ def kruskal_wallis(df: DataFrame, value: Column | str, group: Column | str, min_
     per_value = cells.groupBy("v").agg(F.sum("n").alias("t"))
     ranked = exclusive_prefix_sum(per_value, "v", "t", "below")
     t = F.col("t").cast("double")
-    mids = ranked.select("v", (F.col("below").cast("double") + (t + 1.0) / 2.0).alias("mid"), (t * t * t - t).alias("tie"))
+    mids = ranked.select(F.col("v").alias("value"), (F.col("below").cast("double") + (t + 1.0) / 2.0).alias("mid"), (t * t * t - t).alias("tie"))
     groups = (
-        cells.join(mids.select("v", "mid"), "v")
+        cells.join(mids.select("value", "mid"), F.col("v") == F.col("value"))
         .groupBy("g")
         .agg(F.sum(F.col("n").cast("double") * F.col("mid")).alias("r"), F.sum("n").alias("ni"))
     )

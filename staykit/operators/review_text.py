@@ -156,7 +156,7 @@ def term_statistics(corpus: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """(term, document_frequency, term_count) over the corpus. Each document
     sorts its terms once; a term counts for the document frequency where it
     differs from its sorted predecessor."""
-    sorted_terms = document_terms(corpus, stop_words).select(F.array_sort("terms").alias("t"))
+    sorted_terms = document_terms(corpus, stop_words).select(F.array_sort("terms").alias("t")).where(F.size("t") > 0)
     t = F.col("t")
     previous = F.concat(F.array(F.lit(None).cast("string")), F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))))
     marked = sorted_terms.select(
@@ -191,8 +191,8 @@ def top_review_terms(corpus: DataFrame, stop_words: Sequence[str] | None = None,
     ``k`` highest, ties by term.
 
     The vocabulary (at most ``size`` terms) is the only thing brought to the
-    driver; per-document weights are (document, term) rows, at most ``size``
-    per document."""
+    driver; weights are computed within each document's row, and only sums per
+    term are shuffled."""
     stops = default_stop_words() if stop_words is None else list(stop_words)
     vocab_rows = review_vocabulary(corpus, stops, min_df, max_df, size).collect()
     spark = corpus.sparkSession
@@ -203,24 +203,19 @@ def top_review_terms(corpus: DataFrame, stop_words: Sequence[str] | None = None,
 
     vocab = [r["term"] for r in vocab_rows]
     idf = [math.log((1.0 + n_docs) / (1.0 + r["document_frequency"])) + 1.0 for r in vocab_rows]
-    # The vocabulary is at most ``size`` rows, so it is broadcast.
-    weights = spark.createDataFrame(list(zip(vocab, idf)), "term string, idf double")
-    # Each document becomes its vocabulary occurrences (a hash-set lookup
-    # per term); a row id keeps repeated documents apart.
-    docs = document_terms(corpus, stops).select(
-        F.monotonically_increasing_id().alias("doc"),
-        F.filter("terms", lambda t: t.isin(*vocab)).alias("terms"),
-    )
-    counts = docs.select("doc", F.explode("terms").alias("term")).groupBy("doc", "term").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    weighted = counts.join(F.broadcast(weights), "term").select("doc", "term", (F.col("c") * F.col("idf")).alias("w"))
-    # At most ``size`` rows per document, so the per-document window is small.
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc")))
+    weight = F.create_map(*[F.lit(x) for pair in zip(vocab, idf) for x in pair])
+    docs = document_terms(corpus, stops).select(F.filter("terms", lambda t: t.isin(*vocab)).alias("terms"))
+
+    def weighted(term: Column) -> Column:
+        times = F.size("terms") - F.size(F.array_remove("terms", term))
+        return F.struct(term.alias("term"), (times * F.element_at(weight, term)).alias("w"))
+
+    weights = docs.select(F.transform(F.array_distinct("terms"), weighted).alias("weights"))
+    norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, x: total + x["w"] * x["w"]))
     scores = (
-        weighted.select("term", (F.col("w") / norm).alias("nw"))
-        .groupBy("term")
-        .agg((F.sum("nw") / F.lit(float(n_docs))).alias("average_tfidf_score"))
+        weights.select(norm.alias("norm"), F.explode("weights").alias("x"))
+        .groupBy(F.col("x.term").alias("term"))
+        .agg((F.sum(F.col("x.w") / F.col("norm")) / F.lit(float(n_docs))).alias("average_tfidf_score"))
     )
     return scores.orderBy(F.col("average_tfidf_score").desc(), F.col("term").asc()).limit(k)
 

@@ -30,11 +30,12 @@ def clean_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.clean_neighbourhoods(raw(spark, source_dir, "neighbourhoods"))
 
 
-def listing_master(spark: SparkSession, source_dir: str) -> DataFrame:
+def listing_master(spark: SparkSession, source_dir: str, materialize: bool = False) -> DataFrame:
     return enrichment.listing_master(
         clean_listings(spark, source_dir),
         clean_calendar(spark, source_dir),
         clean_reviews(spark, source_dir),
+        materialize,
     )
 
 

@@ -10,15 +10,18 @@ recomputes upstream work and a stopped refresh can resume.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staykit.operators import cleaning, enrichment, exploration, hypotheses, market, warehouse
-from staykit.sources.raw import MissingColumnsError, missing_required, read_table
+from staykit.sources.raw import MissingColumnsError, missing_required, read_table, require_columns, source_version
 from staykit.sources.schemas import RAW_TABLES, REQUIRED_COLUMNS
 from staykit.sources.store import Workspace
 
+logger = logging.getLogger(__name__)
+
 # --------------------------------------------------------------- ingest
 
 
@@ -75,7 +78,7 @@ def clean_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_master(spark: SparkSession, source_dir: str, ws: Workspace) -> DataFrame:
-    master = enrichment.listing_master(ws.load("clean_listings"), ws.load("clean_calendar"), ws.load("clean_reviews"))
+    master = enrichment.listing_master(ws.load("clean_listings"), ws.load("clean_calendar"), ws.load("clean_reviews"), materialize=True)
     return ws.store(master, "listing_master")
 
 
@@ -110,16 +113,39 @@ def load_warehouse(spark: SparkSession, ws: Workspace, master: DataFrame, calend
         df = tables[name]
         stored = df if name in ("listing_master", "clean_calendar", "clean_reviews") else ws.store(df, f"wh_{name}")
         rows.append((name, stored.count()))
+    register_warehouse(ws)
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def register_warehouse(ws: Workspace) -> None:
+    """Make the stored warehouse tables readable by name in SQL, as views of
+    this session."""
+    for name in WAREHOUSE_TABLES:
+        warehouse_table(ws, name).createOrReplaceTempView(name)
+
+
+def run_sql(spark: SparkSession, source_dir: str, statements: Sequence[str]) -> DataFrame:
+    """Run SQL statements in order over the warehouse tables (built first when
+    absent) and export result n as ``query_0n_output``. The first failing
+    statement stops the run. One row per statement with its row count."""
+    ws = Workspace.for_source(spark, source_dir)
+    if not all(ws.exists(f"wh_{t}") for t in WAREHOUSE_TABLES):
+        warehouse_build(spark, source_dir)
+    register_warehouse(ws)
+    rows = []
+    for number, statement in enumerate(statements, start=1):
+        name = f"query_{number:02d}_output"
+        rows.append((number, name, ws.export_csv(spark.sql(statement), name)))
+    return spark.createDataFrame(rows, "query_number int, output_name string, row_count bigint")
+
+
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the warehouse from the raw inputs."""
     from staykit.plans import inputs
 
     ws = Workspace.for_source(spark, source_dir)
     return load_warehouse(
-        spark, ws, inputs.listing_master(spark, source_dir),
+        spark, ws, inputs.listing_master(spark, source_dir, materialize=True),
         inputs.clean_calendar(spark, source_dir), inputs.clean_reviews(spark, source_dir),
     )
 
@@ -226,7 +252,7 @@ def _stage_runner(spark: SparkSession, source_dir: str, ws: Workspace) -> dict[s
         ws.store(segmentation.labelled_segment_profiles(segmentation.segment_profiles(segmented)), "segment_profiles_labelled")
 
     def text() -> None:
-        reviews = ws.load("raw_reviews")
+        reviews = require_columns(ws.load("raw_reviews"), "reviews", ["listing_id", "id", "date", "comments"])
         corpus = ws.store(review_text.review_corpus(reviews), "review_corpus")
         scored = ws.store(review_text.review_sentiment(corpus), "review_sentiment")
         per = ws.store(review_text.listing_sentiment(scored, ws.load("listing_master")), "listing_sentiment")
@@ -259,14 +285,20 @@ def _stage_runner(spark: SparkSession, source_dir: str, ws: Workspace) -> dict[s
 
 def refresh(spark: SparkSession, source_dir: str, resume: bool = True, stages: dict[str, Callable] | None = None) -> DataFrame:
     """Run every stage in order and stop at the first failure. Progress is
-    stored after each stage; with ``resume`` a run that follows a stop skips
-    the stages that completed and starts at the first failed or unfinished
-    one. After a complete run the next run starts from the beginning."""
+    stored after each stage, with the reason of a failure; with ``resume`` a
+    run that follows a stop skips the stages that completed and starts at the
+    first failed or unfinished one, unless the source files have changed
+    since. After a complete run the next run starts from the beginning."""
     ws = Workspace.for_source(spark, source_dir)
     runners = stages or _stage_runner(spark, source_dir, ws)
     done: set[str] = set()
+    version = source_version(spark, source_dir)
+    messages: dict[str, str] = {}
     if resume and ws.exists("refresh_progress"):
-        previous = {r["stage"]: r["status"] for r in ws.load("refresh_progress").collect()}
+        stored = ws.load("refresh_progress")
+        previous = {
+            r["stage"]: r["status"] for r in stored.collect() if r.asDict().get("source_version") == version
+        }
         if not all(previous.get(s) == "succeeded" for s in STAGES):
             for s in STAGES:
                 if previous.get(s) != "succeeded":
@@ -275,15 +307,18 @@ def refresh(spark: SparkSession, source_dir: str, resume: bool = True, stages: d
     status = {s: ("succeeded" if s in done else "not run") for s in STAGES}
 
     def save() -> DataFrame:
-        rows = [(i, s, status[s]) for i, s in enumerate(STAGES, start=1)]
-        return ws.store(spark.createDataFrame(rows, "stage_order int, stage string, status string"), "refresh_progress")
+        rows = [(i, s, status[s], messages.get(s), version) for i, s in enumerate(STAGES, start=1)]
+        schema = "stage_order int, stage string, status string, message string, source_version string"
+        return ws.store(spark.createDataFrame(rows, schema), "refresh_progress").select("stage_order", "stage", "status")
 
     for stage in STAGES:
         if stage in done:
             continue
         try:
             runners[stage]()
-        except Exception:
+        except Exception as failure:
+            logger.exception("stage %s failed", stage)
+            messages[stage] = str(failure)
             status[stage] = "failed"
             break
         status[stage] = "succeeded"

@@ -59,7 +59,7 @@ def listing_master_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the listing master, store it as ``listing_master`` (replacing
     the earlier one) and return the stored table."""
     ws = Workspace.for_source(spark, source_dir)
-    return ws.store(inputs.listing_master(spark, source_dir), "listing_master")
+    return ws.store(inputs.listing_master(spark, source_dir, materialize=True), "listing_master")
 
 
 CLEAN_CALENDAR_REFERENCE_SQL = CLEAN_CALENDAR_SQL

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staykit.operators import review_text
 from staykit.plans import inputs
 from staykit.sources.raw import read_table, require_columns
-from staykit.sources.store import Workspace
+from staykit.sources.store import Workspace, reliable_checkpoint
 
 
 def _corpus(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,12 +47,12 @@ def room_type_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fifty most frequent terms of moderate document frequency."""
-    return review_text.review_vocabulary(_corpus(spark, source_dir))
+    return review_text.review_vocabulary(reliable_checkpoint(_corpus(spark, source_dir).select("clean_comments")))
 
 
 def top_review_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """The thirty terms with the highest mean normalised TF-IDF weight."""
-    return review_text.top_review_terms(_corpus(spark, source_dir))
+    return review_text.top_review_terms(reliable_checkpoint(_corpus(spark, source_dir).select("clean_comments")))
 
 
 def capped_review_sample(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ from staykit.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
 MISSING_TOKENS = ("", "N/A", "NA", "n/a", "NULL", "null", "None", "NaN", "nan")
 
 
+TABLE_SUFFIXES = (".parquet", ".csv.gz", ".csv")
+
+
 class MissingColumnsError(ValueError):
     """A required input column is absent."""
 
@@ -57,36 +60,73 @@ def bind_columns(df: DataFrame, schema: T.StructType | None) -> DataFrame:
     return df.select(*bound_columns(df, schema))
 
 
+def csv_options(reader):
+    """Headed CSV with quoted multi-line fields and doubled quotes, as text;
+    for batch and streaming readers."""
+    return (
+        reader.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
+def typed_csv(df: DataFrame, schema: T.StructType | None, missing_tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """Text columns of a CSV file with missing tokens as NULL and the declared
+    columns cast."""
+    tokens = list(missing_tokens)
+    present = [
+        F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) if tokens else F.col(f"`{c}`")
+        for c in df.columns
+    ]
+    return bind_columns(df.select(*present), schema)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
     columns: Sequence[str] | None = None,
     missing_tokens: Iterable[str] = MISSING_TOKENS,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Headed CSV, plain or gzip, with quoted multi-line fields and doubled
-    quotes. Every field is read as text, missing tokens become NULL and the
-    declared columns are cast. Gzip files do not split; store a Parquet copy
-    (see the ingest job) before heavy stages."""
-    df = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    tokens = list(missing_tokens)
-    df = df.select(
-        *[
-            F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) if tokens else F.col(f"`{c}`")
-            for c in df.columns
-        ]
-    )
+    """Headed CSV, plain or gzip. Every field is read as text, missing tokens
+    become NULL and the declared columns are cast. ``limit`` reads that many
+    rows at most, for a look at a file. Gzip files do not split; store a
+    Parquet copy (see the ingest job) before heavy stages."""
+    df = csv_options(spark.read).csv(path)
     if columns is not None:
         df = df.select(*[c for c in columns if c in df.columns])
-    return bind_columns(df, schema)
+    if limit is not None:
+        df = df.limit(limit)
+    return typed_csv(df, schema, missing_tokens)
+
+
+def table_files(spark: SparkSession, source_dir: str, name: str) -> tuple[str, DataFrame] | None:
+    """Suffix under which raw table ``name`` exists, and its files (path,
+    length, modification time); None if it is absent."""
+    for suffix in TABLE_SUFFIXES:
+        try:
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+                table_location(source_dir, name) + suffix
+            )
+            return suffix, files.select("path", "length", "modificationTime")
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+    return None
+
+
+def source_version(spark: SparkSession, source_dir: str) -> str:
+    """A digest that changes when files of any raw table come, go or change."""
+    parts = []
+    for name in sorted(RAW_SCHEMAS):
+        found = table_files(spark, source_dir, name)
+        if found:
+            count, digest = found[1].agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+            parts.append(f"{name}{found[0]}:{count}:{digest}")
+    return " ".join(parts)
 
 
 def read_table(

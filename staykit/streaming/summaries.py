@@ -13,21 +13,29 @@ from pyspark.sql import functions as F
 from staykit.functions.numbers import round_half_even, safe_divide
 from staykit.operators import cleaning, review_text
 from staykit.operators.enrichment import DAYS_PER_MONTH
-from staykit.sources.raw import table_location
+from staykit.sources.raw import csv_options, table_files, table_location, typed_csv
 from staykit.sources.schemas import RAW_SCHEMAS
 from staykit.sources.store import Workspace
 from staykit.streaming.snapshots import insert_new_keys, latest, upsert_batch
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of raw table ``name``: every Parquet file of the
-    table folder (or the single table file) is a unit of arrival."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("basePath", source_dir.rstrip("/"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    """A streaming read of raw table ``name``, Parquet or CSV: every file of
+    the table folder (or the single table file) is a unit of arrival."""
+    found = table_files(spark, source_dir, name)
+    if found is None:
+        raise FileNotFoundError(f"no raw table {name!r} under {source_dir}")
+    path = table_location(source_dir, name) + found[0]
     # The one-character class makes the path a glob, which the file source
     # accepts for a single file as well as for a folder of files.
-    return reader.parquet(table_location(source_dir, name) + ".parque[t]")
+    arrivals = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.option("basePath", source_dir.rstrip("/"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if found[0] == ".parquet":
+        return reader.schema(RAW_SCHEMAS[name]).parquet(arrivals)
+    header = csv_options(spark.read).csv(path).schema
+    return typed_csv(csv_options(reader).schema(header).csv(arrivals), RAW_SCHEMAS[name])
 
 
 def _run(query_builder, checkpoint: str, foreach=None, sink_path: str | None = None, output_mode: str = "update"):
