@@ -13,6 +13,8 @@ by a digest of the source path.
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +22,15 @@ WORKSPACE_CONF = "staykit.workspace"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+    """The session's shared folder: ``spark.checkpoint.dir``, or the one set
+    on the context. A session on one machine that names none gets a temporary
+    folder; on a cluster there is no such folder that all executors see."""
+    context = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not value and re.match(r"local(\[|$)", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="staykit-"))
+        value = context.getCheckpointDir()
+    return value
 
 
 class Workspace:
@@ -98,10 +102,9 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     storage on a cluster), cutting its lineage. The folder comes from
     ``spark.checkpoint.dir`` when the context has none yet."""
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        sc.setCheckpointDir(configured)
+    folder = checkpoint_dir(spark)
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
