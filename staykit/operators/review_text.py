@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from staykit.functions.text import normalise_review_text
 from staykit.operators.sampling import sample_exact
+from staykit.sources.store import reliable_checkpoint
 
 # Sentiment lexicons: 18 positive and 18 negative words.
 POSITIVE_WORDS = (
@@ -204,7 +205,11 @@ def top_review_terms(corpus: DataFrame, stop_words: Sequence[str] | None = None,
     vocab = [r["term"] for r in vocab_rows]
     idf = [math.log((1.0 + n_docs) / (1.0 + r["document_frequency"])) + 1.0 for r in vocab_rows]
     weight = F.create_map(*[F.lit(x) for pair in zip(vocab, idf) for x in pair])
-    docs = document_terms(corpus, stops).select(F.filter("terms", lambda t: t.isin(*vocab)).alias("terms"))
+    # Stored, since each weight reads the terms again and Catalyst would
+    # otherwise extract them anew every time.
+    docs = reliable_checkpoint(
+        document_terms(corpus, stops).select(F.filter("terms", lambda t: t.isin(*vocab)).alias("terms"))
+    )
 
     def weighted(term: Column) -> Column:
         times = F.size("terms") - F.size(F.array_remove("terms", term))
