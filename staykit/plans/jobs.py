@@ -124,19 +124,40 @@ def register_warehouse(ws: Workspace) -> None:
         warehouse_table(ws, name).createOrReplaceTempView(name)
 
 
-def run_sql(spark: SparkSession, source_dir: str, statements: Sequence[str]) -> DataFrame:
-    """Run SQL statements in order over the warehouse tables (built first when
-    absent) and export result n as ``query_0n_output``. The first failing
-    statement stops the run. One row per statement with its row count."""
+def current_warehouse(spark: SparkSession, source_dir: str) -> Workspace:
+    """The workspace, its warehouse built anew unless it was built from the
+    source files as they are now."""
     ws = Workspace.for_source(spark, source_dir)
-    if not all(ws.exists(f"wh_{t}") for t in WAREHOUSE_TABLES):
+    built = ws.load("wh_source_version").first() if ws.exists("wh_source_version") else None
+    if built is None or built["version"] != source_version(spark, source_dir):
         warehouse_build(spark, source_dir)
+    return ws
+
+
+#: Questions that a batch answers when it is given none.
+DEFAULT_STATEMENTS = (
+    """SELECT room_type, is_weekend, avg(c.price_clean) AS average_price
+       FROM fact_calendar_daily c JOIN fact_listing USING (listing_id) JOIN dim_date USING (date)
+       GROUP BY room_type, is_weekend""",
+    "SELECT host_id, count(*) AS listings FROM fact_listing GROUP BY host_id HAVING count(*) > 1",
+    "SELECT year(date) AS review_year, count(*) AS reviews FROM fact_reviews GROUP BY year(date)",
+)
+
+
+def run_sql(spark: SparkSession, source_dir: str, statements: Sequence[str] = DEFAULT_STATEMENTS) -> DataFrame:
+    """Run SQL statements in order over the warehouse tables and export the
+    whole result of statement n as ``query_0n_output``. The first failing
+    statement stops the run; earlier exports remain. One row per statement
+    with its result's columns and row count."""
+    ws = current_warehouse(spark, source_dir)
     register_warehouse(ws)
     rows = []
     for number, statement in enumerate(statements, start=1):
-        name = f"query_{number:02d}_output"
-        rows.append((number, name, ws.export_csv(spark.sql(statement), name)))
-    return spark.createDataFrame(rows, "query_number int, output_name string, row_count bigint")
+        name, result = f"query_{number:02d}_output", spark.sql(statement)
+        rows.append((number, name, result.columns, ws.export_csv(result, name)))
+    return spark.createDataFrame(
+        rows, "statement_number int, output_name string, column_names array<string>, row_count bigint"
+    )
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,10 +165,13 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     from staykit.plans import inputs
 
     ws = Workspace.for_source(spark, source_dir)
-    return load_warehouse(
+    version = source_version(spark, source_dir)
+    report = load_warehouse(
         spark, ws, inputs.listing_master(spark, source_dir, materialize=True),
         inputs.clean_calendar(spark, source_dir), inputs.clean_reviews(spark, source_dir),
     )
+    ws.store(spark.createDataFrame([(version,)], "version string"), "wh_source_version")
+    return report
 
 
 def warehouse_table(ws: Workspace, name: str) -> DataFrame:
@@ -179,11 +203,8 @@ def run_questions(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 def sql_analysis_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven warehouse questions over the stored warehouse (built first
-    when absent), each exported as a numbered output."""
-    ws = Workspace.for_source(spark, source_dir)
-    if not all(ws.exists(f"wh_{t}") for t in WAREHOUSE_TABLES):
-        warehouse_build(spark, source_dir)
-    return run_questions(spark, ws)
+    when absent or out of date), each exported as a numbered output."""
+    return run_questions(spark, current_warehouse(spark, source_dir))
 
 
 # ---------------------------------------------------------- exploratory

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staykit.operators import enrichment
+from staykit.operators import enrichment, nights
 from staykit.plans import inputs
 from staykit.plans.inputs import (
     CALENDAR_SUMMARY_SQL_BODY,
@@ -62,6 +62,12 @@ def listing_master_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return ws.store(inputs.listing_master(spark, source_dir, materialize=True), "listing_master")
 
 
+def closed_night_stretches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken stretches of closed nights per listing, which tell short stays
+    from long blocks behind the occupancy estimate."""
+    return nights.closed_night_stretches(inputs.clean_calendar(spark, source_dir))
+
+
 CLEAN_CALENDAR_REFERENCE_SQL = CLEAN_CALENDAR_SQL
 CLEAN_REVIEWS_REFERENCE_SQL = CLEAN_REVIEWS_SQL
 CLEAN_NEIGHBOURHOODS_REFERENCE_SQL = (
@@ -71,3 +77,15 @@ CLEAN_NEIGHBOURHOODS_REFERENCE_SQL = (
 CALENDAR_SUMMARY_REFERENCE_SQL = f"WITH clean_calendar AS ({CLEAN_CALENDAR_SQL}) {CALENDAR_SUMMARY_SQL_BODY}"
 REVIEW_SUMMARY_REFERENCE_SQL = f"WITH clean_reviews AS ({CLEAN_REVIEWS_SQL}) {REVIEW_SUMMARY_SQL_BODY}"
 LISTING_MASTER_REFERENCE_SQL = MASTER_SQL_CTES + " SELECT * FROM listing_master"
+CLOSED_NIGHT_STRETCHES_REFERENCE_SQL = f"""
+WITH clean_calendar AS ({CLEAN_CALENDAR_SQL}),
+closed AS (
+  SELECT listing_id, date FROM clean_calendar WHERE date IS NOT NULL AND available_bool IS NOT NULL
+  GROUP BY listing_id, date HAVING NOT bool_or(available_bool)
+),
+opening AS (
+  SELECT *, date - lag(date) OVER (PARTITION BY listing_id ORDER BY date) IS DISTINCT FROM 1 AS opens FROM closed
+),
+numbered AS (SELECT *, sum(opens::int) OVER (PARTITION BY listing_id ORDER BY date) AS run FROM opening)
+SELECT listing_id, min(date) AS first_night, max(date) AS last_night, max(date) - min(date) + 1 AS nights
+FROM numbered GROUP BY listing_id, run"""

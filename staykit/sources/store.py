@@ -16,7 +16,9 @@ import hashlib
 import re
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 WORKSPACE_CONF = "staykit.workspace"
 
@@ -75,13 +77,17 @@ class Workspace:
         try:
             self.spark.read.parquet(self.table_path(name)).schema
             return True
-        except Exception:
-            return False
+        except AnalysisException as absent:
+            if absent.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
 
     def export_csv(self, df: DataFrame, name: str, single_file: bool = False) -> int:
         """Export a headed CSV (NULL as an empty field) and return its row
         count. ``single_file`` is for bounded summaries only."""
-        out = df.coalesce(1) if single_file else df
+        written = Observation()
+        counted = df.observe(written, F.count(F.lit(1)).alias("n"))
+        out = counted.coalesce(1) if single_file else counted
         (
             out.write.mode("overwrite")
             .option("header", True)
@@ -92,9 +98,7 @@ class Workspace:
             .option("ignoreTrailingWhiteSpace", False)
             .csv(self.export_path(name))
         )
-        return self.spark.read.option("header", True).option("multiLine", True).option(
-            "escape", '"'
-        ).csv(self.export_path(name)).count()
+        return written.get.get("n", 0)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """Keyed tables upserted one micro-batch at a time.
 
-A table is a folder of snapshots ``v=<batch id>``; snapshot n is snapshot
-n-1 with the batch's keys replaced, written with a ``_SUCCESS`` marker. The
-current table is the highest complete snapshot.
+A table is a folder of versions ``v=<batch id>``, each written whole with a
+``_SUCCESS`` marker. A version holds only the rows that its batch added or
+changed, so a batch writes in proportion to itself; every ``WHOLE_EVERY``-th
+version holds the whole table, so a read opens a bounded number of versions.
+A replayed batch rewrites its own version from the ones before it. Versions
+before the last whole one are no longer read; they stay until the workspace is
+cleaned.
 """
 
 from __future__ import annotations
@@ -10,20 +14,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+WHOLE_EVERY = 50
 
 
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
         return []
     out = []
-    for status in fs.listStatus(p):
+    for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
@@ -31,41 +34,51 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
+def newest_rows(rows: DataFrame, keys: Sequence[str], version: str = "v") -> DataFrame:
+    """For each key the row of the highest version, without that column."""
+    columns = [c for c in rows.columns if c != version]
+    values = F.struct(*[c for c in columns if c not in keys])
+    newest = rows.groupBy(*keys).agg(F.max_by(values, version).alias("newest"))
+    return newest.select(*[c if c in keys else f"newest.{c}" for c in columns])
+
+
+def latest(spark: SparkSession, root: str, keys: Sequence[str] = (), below: int | None = None) -> DataFrame | None:
+    """The table as its versions (those ``below`` a batch id) leave it; None
+    before the first. With ``keys``, rows of later versions replace earlier
+    ones; a table that only grows is read without."""
     versions = [v for v in complete_versions(spark, root) if below is None or v < below]
     if not versions:
         return None
-    return spark.read.parquet(f"{root}/v={versions[-1]}")
-
+    start = max((v for v in versions if v % WHOLE_EVERY == 0), default=versions[0])
+    rows = spark.read.option("basePath", root).parquet(*[f"{root}/v={v}" for v in versions if v >= start])
+    return newest_rows(rows, keys) if keys else rows.drop("v")
 
-def upsert_batch(root: str, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function that upserts each batch into ``root``.
 
-    By default a batch row replaces the stored row with the same keys (the
-    batch carries complete values, as update-mode aggregates do);
-    ``combine(previous, batch)`` can merge differently."""
+def upsert_batch(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function whose rows replace stored ones with the same
+    keys (the batch carries complete values, as update-mode aggregates do)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = latest(spark, root, below=batch_id)
-        if prev is None and combine is not None:
-            prev = spark.createDataFrame([], batch.schema)
-        if prev is None:
-            merged = batch
-        elif combine is not None:
-            merged = combine(prev, batch)
-        else:
-            merged = prev.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        stored = latest(batch.sparkSession, root, keys, batch_id) if batch_id % WHOLE_EVERY == 0 else None
+        if stored is not None:
+            both = stored.withColumn("v", F.lit(0)).unionByName(batch.withColumn("v", F.lit(1)))
+            batch = newest_rows(both, keys)
+        batch.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
 
     return apply
 
 
-def insert_new_keys(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule that keeps stored rows and inserts only unseen keys."""
+def insert_batch(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds rows with new keys and leaves
+    stored rows as they are."""
 
-    def combine(prev: DataFrame, batch: DataFrame) -> DataFrame:
-        fresh = batch.dropDuplicates(list(keys)).join(prev.select(*keys), list(keys), "left_anti")
-        return prev.unionByName(fresh)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        stored = latest(batch.sparkSession, root, below=batch_id)
+        rows = batch.dropDuplicates(list(keys))
+        if stored is not None:
+            rows = rows.join(stored.select(*keys), list(keys), "left_anti").select(*batch.columns)
+            if batch_id % WHOLE_EVERY == 0:
+                rows = stored.unionByName(rows)
+        rows.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
 
-    return combine
+    return apply

@@ -7,16 +7,19 @@ after more files land and it continues from its checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staykit.functions.numbers import round_half_even, safe_divide
 from staykit.operators import cleaning, review_text
 from staykit.operators.enrichment import DAYS_PER_MONTH
 from staykit.sources.raw import csv_options, table_files, table_location, typed_csv
-from staykit.sources.schemas import RAW_SCHEMAS
+from staykit.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from staykit.sources.store import Workspace
-from staykit.streaming.snapshots import insert_new_keys, latest, upsert_batch
+from staykit.streaming.snapshots import insert_batch, latest, upsert_batch
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,7 +82,7 @@ def review_stream_listing_summary(spark: SparkSession, source_dir: str, max_file
     root = ws.table_path("stream_review_summary")
     state = review_listing_state(stream_table(spark, source_dir, "reviews", max_files_per_trigger))
     _run(state, ws.state_path("stream_review_summary"), foreach=upsert_batch(root, ["listing_id"]))
-    current = latest(spark, root)
+    current = latest(spark, root, ["listing_id"])
     if current is None:
         return spark.createDataFrame([], finish_review_summary(state).schema)
     return finish_review_summary(current)
@@ -111,7 +114,7 @@ def calendar_stream_monthly_availability(spark: SparkSession, source_dir: str, m
     root = ws.table_path("stream_monthly_availability")
     state = calendar_month_state(stream_table(spark, source_dir, "calendar", max_files_per_trigger))
     _run(state, ws.state_path("stream_monthly_availability"), foreach=upsert_batch(root, ["month"]))
-    current = latest(spark, root)
+    current = latest(spark, root, ["month"])
     if current is None:
         current = spark.createDataFrame([], state.schema)
     return current.select(
@@ -138,7 +141,7 @@ def calendar_stream_occupancy(spark: SparkSession, source_dir: str, max_files_pe
     root = ws.table_path("stream_calendar_occupancy")
     state = calendar_listing_state(stream_table(spark, source_dir, "calendar", max_files_per_trigger))
     _run(state, ws.state_path("stream_calendar_occupancy"), foreach=upsert_batch(root, ["listing_id"]))
-    current = latest(spark, root)
+    current = latest(spark, root, ["listing_id"])
     if current is None:
         current = spark.createDataFrame([], state.schema)
     unavailable = F.col("total_calendar_days") - F.col("available_days")
@@ -169,7 +172,7 @@ def reviews_incremental_merge(spark: SparkSession, source_dir: str, max_files_pe
     _run(
         rows,
         ws.state_path("merged_reviews"),
-        foreach=upsert_batch(root, ["review_id"], combine=insert_new_keys(["review_id"])),
+        foreach=insert_batch(root, ["review_id"]),
         output_mode="append",
     )
     current = latest(spark, root)
@@ -180,6 +183,33 @@ def reviews_incremental_merge(spark: SparkSession, source_dir: str, max_files_pe
 
 def merge_reviews(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Merge one batch of raw review rows into the keyed table at ``root`` as
-    snapshot ``batch_id``; merging the same batch again changes nothing."""
-    upsert_batch(root, ["review_id"], combine=insert_new_keys(["review_id"]))(merge_review_batches(batch), batch_id)
+    version ``batch_id``; merging the same batch again changes nothing."""
+    insert_batch(root, ["review_id"])(merge_review_batches(batch), batch_id)
     return latest(spark, root)
+
+
+def control_totals(name: str, table: DataFrame) -> DataFrame:
+    """Rows, filled values and characters of text, to hold against the sender's."""
+    filled = [F.count(f"`{c}`") for c in table.columns]
+    text = [
+        F.coalesce(F.sum(F.char_length(f"`{f.name}`")), F.lit(0))
+        for f in table.schema.fields if isinstance(f.dataType, T.StringType)
+    ]
+    zero = F.lit(0).cast("bigint")
+    return table.agg(
+        F.count(F.lit(1)).alias("row_count"), sum(filled, zero).alias("filled_values"), sum(text, zero).alias("text_characters")
+    ).select(F.lit(name).alias("dataset"), "*")
+
+
+def delivery_ingest(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load the files of a delivery as they arrive, each once, into typed
+    tables ``delivered_<table>`` and report their control totals. Fails if a
+    table has no files."""
+    ws = Workspace.for_source(spark, source_dir)
+    totals = []
+    for name in RAW_TABLES:
+        stream = stream_table(spark, source_dir, name, max_files_per_trigger)
+        sink = ws.table_path(f"delivered_{name}")
+        _run(stream, ws.state_path(f"delivered_{name}"), sink_path=sink, output_mode="append")
+        totals.append(control_totals(name, spark.read.schema(stream.schema).parquet(sink)))
+    return reduce(DataFrame.unionByName, totals)

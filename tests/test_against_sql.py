@@ -14,6 +14,7 @@ CASES = [
     ("clean_neighbourhoods", master.clean_neighbourhoods, master.CLEAN_NEIGHBOURHOODS_REFERENCE_SQL),
     ("calendar_summary", master.calendar_summary, master.CALENDAR_SUMMARY_REFERENCE_SQL),
     ("review_summary", master.review_summary, master.REVIEW_SUMMARY_REFERENCE_SQL),
+    ("closed_night_stretches", master.closed_night_stretches, master.CLOSED_NIGHT_STRETCHES_REFERENCE_SQL),
     ("listing_master_build", master.listing_master_build, master.LISTING_MASTER_REFERENCE_SQL),
     ("dim_host", market.dim_host, market.DIM_HOST_REFERENCE_SQL),
     ("dim_neighbourhood", market.dim_neighbourhood, market.DIM_NEIGHBOURHOOD_REFERENCE_SQL),
@@ -52,6 +53,6 @@ def test_matches_reference_sql(spark, sf001, name, query, sql):
     assert_same(query(spark, sf001), sql, sf001, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name,query,sql", CASES[:20], ids=[c[0] for c in CASES[:20]])
+@pytest.mark.parametrize("name,query,sql", CASES[:21], ids=[c[0] for c in CASES[:21]])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, query, sql):
     assert_same(query(spark, odd_dir), sql, odd_dir, ordered=False)
