@@ -1,13 +1,14 @@
 """Groups of near-duplicate documents by order MinHash.
 
-A document's shingles of five words, labelled by how often each occurred
-before, are hashed under several seeds. For each seed the two smallest
-labelled shingles, in text order, name a bucket: documents meet in a bucket
-if they share these shingles in the same order, which the more edits lie
-between them the less they do. Within a bucket each document is paired with
-the first one that looks alike and with the one before it, never with all.
-Every pair is then verified by a banded alignment of the two texts, and
-verified links are joined into groups.
+A document's words, labelled by how often each occurred before, are hashed
+under several seeds. For each seed the five smallest labelled words, in text
+order, name a bucket: documents meet in a bucket if they share these words in
+the same order, which the more edits lie between them the less they do. An
+edited word spoils no other, so it doesn't matter how edits are spread. Within a bucket each document is first held
+against the one that meets the most others, as an original does that copies
+were made from. Then all that look alike and are not in one group yet are held
+against each other. Every pair is verified by a banded alignment of the two
+texts, and verified links are joined into groups.
 """
 
 from __future__ import annotations
@@ -24,16 +25,15 @@ from staykit.llm.corpus import read_documents, whole_texts
 from staykit.llm.passages import BYTE_VALUES, WORDS, mixed, run_hashes
 from staykit.sources.store import reliable_checkpoint
 
-SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Smallest shingles that name a bucket, and buckets per document. An edited
-#: word spoils five shingles: two texts that differ in one word of 15 share
-#: half of theirs and miss each other in all buckets once in 1,000 cases.
-SMALLEST = 2
-BUCKETS = 24
+#: Smallest words that name a bucket, and buckets per document. Texts that
+#: differ in every fifth word share two thirds of all their words and miss each
+#: other in all buckets about once in 100 cases.
+SMALLEST = 5
+BUCKETS = 48
 #: Of the smallest hash under each seed, so many agree in documents that look
-#: alike; where half of the shingles are shared, fewer do once in 1,200 cases.
-LEAST_AGREEING = 5
+#: alike; where every fifth word differs, 32 do on average.
+LEAST_AGREEING = 18
 SEEDS = np.random.default_rng(5).integers(1 << 63, size=(BUCKETS, 1), dtype=np.uint64)
 
 
@@ -42,13 +42,6 @@ def word_hashes(text: bytes) -> np.ndarray:
     return run_hashes(BYTE_VALUES[data], *WORDS.spans(data))
 
 
-def shingles(text: bytes) -> np.ndarray:
-    """Hashes of all runs of five words; of the whole text if it has fewer."""
-    words = word_hashes(text)
-    first = np.arange(max(len(words) - SHINGLE_WORDS, 0) + 1)
-    return run_hashes(words, first, np.minimum(first + SHINGLE_WORDS, len(words)))
-
-
 def labelled(hashes: np.ndarray) -> np.ndarray:
     """Hashes that also tell how often the same one stood before."""
     order = np.argsort(hashes, kind="stable")
@@ -63,7 +56,8 @@ def labelled(hashes: np.ndarray) -> np.ndarray:
 
 def order_minhash(text: bytes) -> tuple[list[int], bytes]:
     """A text's buckets, and two bytes of the smallest hash under each seed."""
-    hashes = mixed(labelled(shingles(text)) ^ SEEDS)
+    words = word_hashes(text)
+    hashes = mixed(labelled(words if len(words) else np.zeros(1, dtype=np.uint64)) ^ SEEDS)
     if hashes.shape[1] > SMALLEST:
         places = np.sort(np.argpartition(hashes, SMALLEST, axis=1)[:, :SMALLEST], axis=1)
         smallest = np.take_along_axis(hashes, places, axis=1)
@@ -87,48 +81,45 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ordered by bucket and id, each with the first document of the
-    bucket that looks like it (``leader``) and the last one paired with that
-    (``previous``). Rows without a leader lead themselves."""
-    current, leaders, minima, latest = None, [], np.zeros((0, BUCKETS), dtype=np.uint16), []
+def meeting_documents(sketches: DataFrame) -> DataFrame:
+    """Documents that share a bucket with others: ``doc_id``, these
+    ``buckets`` and how many documents are ``met`` in them."""
+    rows = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return rows.join(sizes, "bucket").groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"), F.sum("n").alias("met"))
+
+
+def look_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        own = np.frombuffer(b"".join(batch["minima"].to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
-        found: list[tuple[int | None, int | None]] = []
-        for i, (bucket, doc_id) in enumerate(zip(batch["bucket"].to_pylist(), batch["doc_id"].to_pylist())):
-            if bucket != current:
-                current, leaders, latest, minima = bucket, [doc_id], [doc_id], own[i : i + 1]
-                found.append((None, None))
-                continue
-            agreeing = (minima == own[i]).sum(axis=1)
-            at = int(agreeing.argmax())
-            if agreeing[at] >= LEAST_AGREEING:
-                found.append((leaders[at], latest[at]))
-                latest[at] = doc_id
-            else:
-                leaders.append(doc_id)
-                latest.append(doc_id)
-                minima = np.concatenate((minima, own[i : i + 1]))
-                found.append((None, None))
-        yield pa.RecordBatch.from_arrays(
-            [*(batch[c] for c in ("bucket", "doc_id", "minima")), *(pa.array(x, pa.int64()) for x in zip(*found))],
-            ["bucket", "doc_id", "minima", "leader", "previous"],
-        ) if found else pa.RecordBatch.from_pylist([], pa.schema([]))
-
-
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` to verify: at most two per document and
-    bucket. Documents are paired within each partition first, and only those
-    that lead there meet the other partitions', so a bucket with much of the
-    corpus shrinks before the shuffle."""
-    schema = "bucket bigint, doc_id bigint, minima binary, leader bigint, previous bigint"
-    rows = sketches.select(F.explode("buckets").alias("bucket"), "doc_id", "minima")
-    local = rows.sortWithinPartitions("bucket", "doc_id").mapInArrow(pair_up, schema)
-    leading = local.where("leader IS NULL").select("bucket", "doc_id", "minima")
-    met = leading.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(pair_up, schema)
-    paired = local.where("leader IS NOT NULL").unionByName(met.where("leader IS NOT NULL"))
-    pairs = paired.select("doc_id", F.explode(F.array("leader", "previous")).alias("other"))
-    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).where("a < b").distinct()
+        a, b = (
+            np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
+            for c in ("minima_a", "minima_b")
+        )
+        yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= LEAST_AGREEING))
+
+
+def distinct_pairs(met: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of documents that look alike."""
+    alike = met.where("a != b").mapInArrow(look_alike, "a bigint, b bigint")
+    return alike.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def pairs_with_leaders(meeting: DataFrame) -> DataFrame:
+    """Each document with the one in its bucket that meets the most others."""
+    rows = meeting.select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("a"), F.col("minima").alias("minima_a"), "met")
+    leaders = rows.groupBy("bucket").agg(F.max(F.struct("met", -F.col("a"), "a", "minima_a")).alias("leader"))
+    led = rows.join(leaders, "bucket")
+    return distinct_pairs(led.select("a", "minima_a", F.col("leader.a").alias("b"), F.col("leader.minima_a").alias("minima_b")))
+
+
+def pairs_between_groups(meeting: DataFrame, groups: DataFrame) -> DataFrame:
+    """All documents that meet in a bucket and are in different groups."""
+    grouped = meeting.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
+    rows = grouped.select(F.explode("buckets").alias("bucket"), "group_id", "doc_id", "minima")
+    several = rows.groupBy("bucket").agg(F.min("group_id").alias("least"), F.max("group_id").alias("most")).where("least < most")
+    open_rows = reliable_checkpoint(rows.join(several.select("bucket"), "bucket"))
+    a, b = (open_rows.toDF("bucket", f"group_{x}", x, f"minima_{x}") for x in "ab")
+    return distinct_pairs(a.join(b, "bucket").where("group_a < group_b").select("a", "minima_a", "b", "minima_b"))
 
 
 def aligned_similarity(a: list[int], b: list[int], least: float = SIMILARITY) -> float:
@@ -166,6 +157,13 @@ def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def verified(pairs: DataFrame, meeting: DataFrame) -> DataFrame:
+    """``pairs`` with the ``similarity`` of their texts, stored."""
+    texts = meeting.select("doc_id", "text")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return reliable_checkpoint(both.mapInArrow(verify, "a bigint, b bigint, similarity double"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest id that links lead to, for
     every id in ``links`` (``a``, ``b``) but the smallest of each group. Each
@@ -202,13 +200,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sketch, "doc_id bigint, content binary, buckets array<bigint>, minima binary"
     )
     first = F.min(F.struct("doc_id", "buckets", "minima")).alias("first")
-    # Pairing reads this table twice and depends on its partitions, so they are fixed.
     distinct = reliable_checkpoint(sketches.groupBy("content").agg(first).select("content", "first.*"))
-    pairs = candidate_pairs(distinct)
-    by_id = texts.where("doc_id IS NOT NULL").select("doc_id", "text")
-    both = pairs.join(by_id.toDF("a", "text_a"), "a").join(by_id.toDF("b", "text_b"), "b")
-    links = both.mapInArrow(verify, "a bigint, b bigint, similarity double").where(F.col("similarity") >= SIMILARITY)
-    groups = components(links).toDF("first_id", "linked_id")
+    looks = distinct.select("doc_id", "content", "minima").join(meeting_documents(distinct), "doc_id")
+    meeting = reliable_checkpoint(looks.join(texts, ["doc_id", "content"]).drop("content"))
+    tried = verified(pairs_with_leaders(meeting), meeting)
+    similar = F.col("similarity") >= SIMILARITY
+    led = components(tried.where(similar).select("a", "b"))
+    left = pairs_between_groups(meeting, led).join(tried, ["a", "b"], "left_anti")
+    links = verified(left, meeting).where(similar).select("a", "b")
+    groups = components(links.unionAll(led.toDF("a", "b"))).toDF("first_id", "linked_id")
     firsts = distinct.select("content", F.col("doc_id").alias("first_id"))
     found = texts.select("doc_id", "content").join(firsts, "content", "left").join(groups, "first_id", "left")
     return found.select("doc_id", F.coalesce("linked_id", "first_id").alias("group_id")).withColumn(

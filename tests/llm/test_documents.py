@@ -188,6 +188,29 @@ def test_near_duplicates(spark, texts):
     assert sum(i != g for i, g in groups.items() if i < 60) == 2
 
 
+def with_words_replaced(rng: random.Random, text: str, places) -> str:
+    words = text.split()
+    for place in places:
+        words[place] = f"new{rng.randrange(10**9)}"
+    return " ".join(words)
+
+
+def test_copies_that_resemble_only_their_original_are_one_group(spark):
+    rng = random.Random(12)
+    original = sentence(rng, 300)
+    copies = [with_words_replaced(rng, original, rng.sample(range(300), 36)) for _ in range(80)]
+    rows = by_id(neardup.near_duplicates(frame(spark, [*copies, original])))
+    assert {r["group_id"] for r in rows.values()} == {0}
+
+
+def test_evenly_spread_edits_are_found(spark):
+    rng = random.Random(13)
+    originals = [sentence(rng, 300) for _ in range(60)]
+    edited = [with_words_replaced(rng, text, range(3, 300, 6)) for text in originals]
+    rows = by_id(neardup.near_duplicates(frame(spark, originals + edited)))
+    assert sum(rows[60 + i]["group_id"] == i for i in range(60)) >= 58
+
+
 def test_alignment_equals_plain_dynamic_programming():
     rng = random.Random(8)
     for _ in range(60):
