@@ -8,7 +8,8 @@ shorter runs of units inside it (winnowing). Equal windows have equal anchors,
 and neighbouring windows mostly share theirs, so one row carries many. Rows
 that meet under an anchor are read in corpus order as a stream, so an anchor
 that stands in a large part of the corpus needs no more memory than its
-distinct windows.
+distinct windows. Runs of lines shorter than a window count if they have
+enough words; they are filed under their own hash.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from staykit.llm.corpus import read_documents, whole_texts
 SMALLEST_ID = -(1 << 63)
 #: Bytes kept of each window's hash beside the eight of its anchor.
 WINDOW_BYTES = 5
+#: Stands for the last window in rows whose windows are still to be compared,
+#: less the units by which they are shorter than others.
+TO_COMPARE = -1000
 
 
 class Units(NamedTuple):
@@ -37,6 +41,8 @@ class Units(NamedTuple):
     window: int
     #: Units in the runs among which an anchor is chosen.
     run: int
+    #: Fewer units than a window count too if they have so many words.
+    least_words: int | None = None
 
     def spans(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Byte offsets at which units start and end."""
@@ -46,7 +52,7 @@ class Units(NamedTuple):
 
 
 WORDS = Units(b" \t\n\v\f\r", window=20, run=6)
-LINES = Units(b"\n", window=3, run=2)
+LINES = Units(b"\n", window=3, run=2, least_words=20)
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(20).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,6 +111,23 @@ def anchored_windows(text: bytes, units: Units) -> tuple[np.ndarray, np.ndarray,
     return anchors[first], first, again[first], windows
 
 
+def short_windows(text: bytes, units: Units) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of fewer units than a window, but of ``least_words`` or more: by
+    how many units they are shorter, their hashes, their first units, and
+    whether the text has had them before."""
+    data = np.frombuffer(text, dtype=np.uint8)
+    starts, ends = units.spans(data)
+    hashes = run_hashes(BYTE_VALUES[data], starts, ends)
+    words = WORDS.spans(data)[0]
+    before, after = np.searchsorted(words, starts), np.searchsorted(words, ends)
+    for size in range(1, min(units.window - 1, len(starts)) + 1):
+        first = np.flatnonzero(after[size - 1 :] - before[: len(before) - size + 1] >= units.least_words)
+        windows = run_hashes(hashes, first, first + size)
+        again = np.ones(len(first), dtype=bool)
+        again[np.unique(windows, return_index=True)[1]] = False
+        yield units.window - size, windows, first, again
+
+
 def file_windows(units: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows of windows by anchor. Windows that the same text has had before
     need no comparison: their rows hold no hashes but the ``last`` window, and
@@ -123,11 +146,19 @@ def file_windows(units: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 columns["place"].append(np.full(len(first), place))
                 columns["version"].append(np.full(len(first), version, dtype=np.int32))
                 columns["first"].append(first.astype(np.int32))
-                columns["last"].append(np.where(again, ends - 1, -1).astype(np.int32))
+                columns["last"].append(np.where(again, ends - 1, TO_COMPARE).astype(np.int32))
                 windows += [
                     b"" if a else data[i * WINDOW_BYTES : j * WINDOW_BYTES]
                     for i, j, a in zip(first.tolist(), ends.tolist(), again.tolist())
                 ]
+                for shorter, hashes, first, again in short_windows(text.encode(), units) if units.least_words else ():
+                    spread = mixed((first + place).astype(np.uint64))
+                    columns["anchor"].append(np.where(again, spread, hashes + np.uint64(shorter)).view(np.int64))
+                    columns["place"].append(np.full(len(first), place))
+                    columns["version"].append(np.full(len(first), version, dtype=np.int32))
+                    columns["first"].append(first.astype(np.int32))
+                    columns["last"].append((np.where(again, first, TO_COMPARE) - shorter).astype(np.int32))
+                    windows += [b"" if a else h.tobytes()[:WINDOW_BYTES] for h, a in zip(hashes, again.tolist())]
             if windows:
                 rows = {k: np.concatenate(v) for k, v in columns.items()}
                 yield pa.RecordBatch.from_pydict(rows | {"windows": pa.array(windows, pa.binary())})
@@ -145,7 +176,8 @@ def later_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
         if not len(anchor):
             continue
-        within = batch.filter(pc.greater_equal(batch["last"], 0)).select(["place", "version", "first", "last"])
+        last = batch["last"].to_numpy()
+        within = batch.filter(pc.greater(batch["last"], TO_COMPARE // 2)).select(["place", "version", "first", "last"])
         if within.num_rows:
             yield within
         alike = anchor[1:] == anchor[:-1]
@@ -175,7 +207,7 @@ def later_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "place": place[row[hit[opens]]],
                 "version": version[row[hit[opens]]].astype(np.int32),
                 "first": start[hit[opens]].astype(np.int32),
-                "last": start[hit[closes]].astype(np.int32),
+                "last": (start[hit[closes]] + last[row[hit[closes]]] - TO_COMPARE).astype(np.int32),
             })
 
 
@@ -247,8 +279,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove every run of three lines or more that stands earlier; empty
-    lines don't count and stay."""
+    """Remove every run of three lines or more that stands earlier, and of one
+    or two lines if it has 20 words or more; empty lines don't count and stay."""
     return without_repeats(docs, LINES, kept_lines)
 
 

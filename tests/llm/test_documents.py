@@ -177,10 +177,25 @@ def test_repeats(spark, texts, units, operator, cut):
             if window in seen:
                 gone[k : k + units.window] = [True] * units.window
             seen.add(window)
+        for size in range(1, units.window if units.least_words else 1):
+            for k in range(len(parts) - size + 1):
+                window = tuple(parts[k : k + size])
+                if len("\n".join(window).encode().split()) >= units.least_words:
+                    if window in seen:
+                        gone[k : k + size] = [True] * size
+                    seen.add(window)
         assert (rows[i]["n_units"], rows[i]["n_removed"]) == (len(parts), sum(gone))
         assert cut(rows[i]["kept"]) == [p for p, g in zip(parts, gone) if not g]
 
 
+def test_one_or_two_long_lines_that_stand_earlier_go(spark):
+    rng = random.Random(14)
+    long, half, other = sentence(rng, 30), sentence(rng, 12), sentence(rng, 12)
+    docs = [f"{long}\n{half}\n{other}", long, f"start\n{half}\n{other}\nend", f"{half}\nend", f"{long}\n{long}"]
+    rows = by_id(passages.without_repeated_lines(frame(spark, docs)))
+    assert [rows[i]["kept"] for i in range(5)] == [docs[0], "", "start\nend", docs[3], ""]
+
+
 def test_near_duplicates(spark, texts):
     rows = by_id(neardup.near_duplicates(frame(spark, texts)))
     groups = {i: r["group_id"] for i, r in rows.items()}
