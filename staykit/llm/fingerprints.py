@@ -1,10 +1,10 @@
-"""Document fingerprints: threshold-scaled sketches of word shingles.
+"""Document fingerprints: the hashes of all word shingles.
 
-A sketch keeps every shingle hash below a fixed fraction of the hash range, so
-its size follows the text's. Sketches of parts merge by union, and the share
-of a small document inside a far larger one is estimated as well as that of
-two equals, which sketches of a fixed size cannot do. All of it is built-in
-column functions.
+A sketch keeps every distinct shingle hash, so its size follows the text's and
+short texts are compared as exactly as long ones. Sketches of parts merge by
+union, and the share of a small document inside a far larger one is found as
+well as that of two equals, which sketches of a fixed size cannot do. All of it
+is built-in column functions.
 """
 
 from __future__ import annotations
@@ -15,37 +15,26 @@ from pyspark.sql import functions as F
 from staykit.llm.corpus import read_documents, whole_texts
 
 SHINGLE_WORDS = 5
-#: One in so many shingle hashes is kept.
-SCALE = 8
 SMALLEST_HASH = -(1 << 63)
 #: Ordered blocks per shuffle partition, so that partitions come out even.
 BLOCKS_PER_PARTITION = 4
 
 
 def with_sketch(df: DataFrame, text: str, sketch: str) -> DataFrame:
-    """Add the sketch of column ``text``: the distinct kept hashes, ascending.
-    A text below five words counts as one shingle. If no hash is small enough
-    the smallest stands in, so no two different texts look alike for want of
-    hashes; the union of two sketches loses such stand-ins the same way."""
-    words, hashes = f"{sketch}_words", f"{sketch}_hashes"
+    """Add the sketch of column ``text``: its distinct shingle hashes,
+    ascending. A text below five words counts as one shingle."""
+    words = f"{sketch}_words"
     df = df.withColumn(words, F.transform(F.split(F.trim(text), r"\s+"), lambda word: F.xxhash64(word)))
 
     def shingle(word: Column, i: Column) -> Column:
         return F.xxhash64(word, *(F.get(F.col(words), i + k) for k in range(1, SHINGLE_WORDS)))
 
     shingles = F.slice(F.transform(words, shingle), 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
-    df = df.withColumn(hashes, shingles)
-    small = F.filter(hashes, lambda h: h < SMALLEST_HASH + (1 << 64) // SCALE)
-    kept = F.sort_array(F.array_distinct(small))
-    return (
-        df.withColumn(sketch, kept)
-        .withColumn(sketch, F.when(F.size(sketch) > 0, F.col(sketch)).otherwise(F.array(F.array_min(hashes))))
-        .drop(words, hashes)
-    )
+    return df.withColumn(sketch, F.sort_array(F.array_distinct(shingles))).drop(words)
 
 
 def likeness(a: str, b: str) -> Column:
-    """Estimated share of the smaller text's shingles that the other has too."""
+    """Share of the smaller text's shingles that the other has too."""
     return F.size(F.array_intersect(a, b)) / F.least(F.size(a), F.size(b))
 
 

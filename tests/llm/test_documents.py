@@ -123,6 +123,16 @@ def test_fingerprints_of_edited_texts(spark, texts):
     assert np.mean([rows[i]["near_edited"] > rows[i]["near_next"] for i in long]) == 1
 
 
+def test_short_texts_inside_longer_ones_are_found(spark):
+    rng = random.Random(15)
+    docs = []
+    for _ in range(20):
+        short = sentence(rng, 8)
+        docs += [short, sentence(rng, 40) + " " + short + " " + sentence(rng, 40)]
+    rows = by_id(fingerprints.edited_fingerprints(frame(spark, docs)))
+    assert all(rows[i]["near_next"] == 1 for i in range(0, 40, 2))
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     labels = by_id(spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("lang IS NOT NULL"))
     found = [r for r in languages.identified_documents(spark, sf001).collect() if r["held_out"] and r["doc_id"] in labels]
