@@ -8,6 +8,7 @@ returns the packed sequences.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,37 +16,52 @@ from pyspark.sql import functions as F
 from staykit.llm import exact, languages, neardup, packing, secretscan
 from staykit.llm.bpe import tokenizer_file
 from staykit.llm.corpus import read_documents
-from staykit.sources.store import checkpoint_dir
+from staykit.sources.store import checkpoint_dir, reliable_checkpoint
 
 #: A language is accepted if it is likelier than all others together.
 LEAST_LANGUAGE_SCORE = 0.5
 
 
-def keep_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` is in ``ids``, in their own columns."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, unique and ascending with ``doc_id``, which may be
+    repeated or null. The rows are stored, so each keeps its key."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last())
+    return reliable_checkpoint(ordered.withColumn("row_key", F.monotonically_increasing_id()))
+
+
+def by_row_key(keyed: DataFrame) -> DataFrame:
+    """The rows of ``with_row_keys`` with their key as ``doc_id``."""
+    return keyed.drop("doc_id").withColumnRenamed("row_key", "doc_id")
+
+
+def keep_rows(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows that ``decide`` marks as ``kept``, in their own columns."""
+    keyed = with_row_keys(docs)
+    kept = decide(by_row_key(keyed)).where("kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents in no recognisable language; a missing language label is
-    filled in. Rows without an id or a text go too."""
-    found = languages.identify(docs, languages.train(docs))
+    filled in. Rows without a text go too."""
+    keyed = with_row_keys(docs)
+    found = languages.identify(by_row_key(keyed), languages.train(docs))
     accepted = found.where(
         (F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     )
-    predicted = accepted.groupBy("doc_id").agg(F.first("lang_pred").alias("lang_pred"))
-    labelled = docs.join(predicted, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    predicted = accepted.select(F.col("doc_id").alias("row_key"), "lang_pred")
+    labelled = keyed.join(predicted, "row_key").withColumn("lang", F.coalesce("lang", "lang_pred"))
     return labelled.select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one of each group of equal documents."""
-    return keep_rows(docs, exact.equal_documents(docs).where("kept"))
+    return keep_rows(docs, exact.equal_documents)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one of each group of near-duplicate documents."""
-    return keep_rows(docs, neardup.near_duplicates(docs).where("kept"))
+    return keep_rows(docs, neardup.near_duplicates)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

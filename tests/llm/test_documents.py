@@ -290,6 +290,16 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert {r["doc_id"] for r in packed.collect()} == set(range(30))
 
 
+def test_repeated_and_missing_ids_lose_and_double_nothing(spark):
+    rng = random.Random(16)
+    a, b, c, d = (sentence(rng, 80) for _ in range(4))
+    docs = frame(spark, [a, b, b, c, a, d], [1, 2, 2, 3, 3, None])
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    rows = sorted(((r["doc_id"] or 0, r["text"]) for r in docs.collect()))
+    assert rows == [(0, d), (1, a), (2, b), (3, c)]
+
+
 def test_every_stage_hands_on_the_columns_of_documents(spark, texts):
     docs = frame(spark, texts)
     for _, stage in corpus_pipeline.STAGES[:-1]:
