@@ -73,8 +73,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Tokenise what is left and pack it into sequences."""
-    return packing.pack_documents(docs, tokenizer_file(packing.TOKENIZER))
+    """Tokenise what is left and pack it into sequences, with the token ids."""
+    return packing.pack(reliable_checkpoint(packing.tokenised_pieces(docs, tokenizer_file(packing.TOKENIZER))))
 
 
 STAGES = [

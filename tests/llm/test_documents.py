@@ -300,6 +300,14 @@ def test_repeated_and_missing_ids_lose_and_double_nothing(spark):
     assert rows == [(0, d), (1, a), (2, b), (3, c)]
 
 
+def test_packed_sequences_hold_their_tokens(spark, texts):
+    rows = corpus_pipeline.pack_sequences(spark, frame(spark, texts), "").collect()
+    tokenizer = bpe.WordEncoder(bpe.tokenizer_file(packing.TOKENIZER)).tokenizer
+    for r in rows:
+        ids = [*tokenizer.encode(texts[r["doc_id"]], add_special_tokens=False).ids, packing.END_ID]
+        assert np.frombuffer(r["ids"], "<u4").tolist() == ids[r["start"] : r["start"] + r["length"]]
+
+
 def test_every_stage_hands_on_the_columns_of_documents(spark, texts):
     docs = frame(spark, texts)
     for _, stage in corpus_pipeline.STAGES[:-1]:
