@@ -4,11 +4,14 @@ A document's words, labelled by how often each occurred before, are hashed
 under several seeds. For each seed the five smallest labelled words, in text
 order, name a bucket: documents meet in a bucket if they share these words in
 the same order, which the more edits lie between them the less they do. An
-edited word spoils no other, so it doesn't matter how edits are spread. Within a bucket each document is first held
-against the one that meets the most others, as an original does that copies
-were made from. Then all that look alike and are not in one group yet are held
-against each other. Every pair is verified by a banded alignment of the two
-texts, and verified links are joined into groups.
+edited word spoils no other, so it doesn't matter how edits are spread.
+
+Documents are compared in rounds. In each, every bucket names leaders, first
+the document that meets the most others, as an original does that copies were
+made from, and every other group's documents there are held against them alone.
+Pairs that look alike are verified by a banded alignment of the two texts, and
+verified links join groups. A leader has then met its whole bucket and leaves
+it; rounds end when no bucket holds documents of several groups.
 """
 
 from __future__ import annotations
@@ -34,6 +37,12 @@ BUCKETS = 48
 #: Of the smallest hash under each seed, so many agree in documents that look
 #: alike; where every fifth word differs, 32 do on average.
 LEAST_AGREEING = 18
+#: Leaders that a bucket names in a round, over those of the round before.
+MORE_LEADERS = 32
+#: Places by which matched words may lie apart in the first try.
+NARROW_BAND = 64
+#: Up to so many pairs, the ids in them are broadcast (16 bytes a pair).
+BROADCAST_PAIRS = 500_000
 SEEDS = np.random.default_rng(5).integers(1 << 63, size=(BUCKETS, 1), dtype=np.uint64)
 
 
@@ -81,14 +90,6 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def meeting_documents(sketches: DataFrame) -> DataFrame:
-    """Documents that share a bucket with others: ``doc_id``, these
-    ``buckets`` and how many documents are ``met`` in them."""
-    rows = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    return rows.join(sizes, "bucket").groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"), F.sum("n").alias("met"))
-
-
 def look_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = (
@@ -98,70 +99,120 @@ def look_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= LEAST_AGREEING))
 
 
-def distinct_pairs(met: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of documents that look alike."""
-    alike = met.where("a != b").mapInArrow(look_alike, "a bigint, b bigint")
-    return alike.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def pairs_with_leaders(meeting: DataFrame) -> DataFrame:
-    """Each document with the one in its bucket that meets the most others."""
-    rows = meeting.select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("a"), F.col("minima").alias("minima_a"), "met")
-    leaders = rows.groupBy("bucket").agg(F.max(F.struct("met", -F.col("a"), "a", "minima_a")).alias("leader"))
-    led = rows.join(leaders, "bucket")
-    return distinct_pairs(led.select("a", "minima_a", F.col("leader.a").alias("b"), F.col("leader.minima_a").alias("minima_b")))
-
-
-def pairs_between_groups(meeting: DataFrame, groups: DataFrame) -> DataFrame:
-    """All documents that meet in a bucket and are in different groups."""
-    grouped = meeting.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
-    rows = grouped.select(F.explode("buckets").alias("bucket"), "group_id", "doc_id", "minima")
-    several = rows.groupBy("bucket").agg(F.min("group_id").alias("least"), F.max("group_id").alias("most")).where("least < most")
-    open_rows = reliable_checkpoint(rows.join(several.select("bucket"), "bucket"))
-    a, b = (open_rows.toDF("bucket", f"group_{x}", x, f"minima_{x}") for x in "ab")
-    return distinct_pairs(a.join(b, "bucket").where("group_a < group_b").select("a", "minima_a", "b", "minima_b"))
+def meeting_rows(distinct: DataFrame) -> DataFrame:
+    """``bucket, doc_id, met, group_id`` for documents that share a bucket:
+    how many documents they meet over all buckets, and each its own group."""
+    rows = distinct.select(F.explode("buckets").alias("bucket"), "doc_id")
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = rows.join(sizes, "bucket").groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"), F.sum("n").alias("met"))
+    return shared.select(F.explode("buckets").alias("bucket"), "doc_id", "met", F.col("doc_id").alias("group_id"))
+
+
+def named_leaders(rows: DataFrame, leaders: int, single_first: bool) -> DataFrame:
+    """Up to so many ``leaders`` in each bucket, those that meet the most
+    others; with ``single_first``, documents without a group come before."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(leaders)).alias("slot")
+    single = F.lit(single_first) & (F.col("doc_id") == F.col("group_id"))
+    best = F.max(F.struct(single.alias("single"), "met", (-F.col("doc_id")).alias("order"), "doc_id", "group_id")).alias("best")
+    return rows.groupBy("bucket", slot).agg(best).select("bucket", "best.doc_id", "best.group_id")
+
+
+def pairs_with_leaders(rows: DataFrame, leaders: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of a leader and a document of its bucket that
+    look alike and are in different groups."""
+    named = leaders.toDF("bucket", "leader", "leader_group")
+    met = rows.join(named, "bucket").where("group_id != leader_group")
+    pairs = met.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    for x in "ab":
+        pairs = pairs.join(sketches.select(F.col("doc_id").alias(x), F.col("minima").alias(f"minima_{x}")), x)
+    return pairs.mapInArrow(look_alike, "a bigint, b bigint").distinct()
+
+
+def still_open(rows: DataFrame, leaders: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows whose bucket still holds several groups without its past leaders,
+    which have been held against every document there."""
+    left = rows.join(leaders.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti").drop("group_id")
+    grouped = left.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
+    several = grouped.groupBy("bucket").agg(F.min("group_id").alias("least"), F.max("group_id").alias("most")).where("least < most")
+    return grouped.join(several.select("bucket"), "bucket").select(*rows.columns)
+
+
+def matched_words(a: list[int], b: list[int], band: int) -> int:
+    """Words matched by the best alignment that keeps their order, none of
+    them further apart than ``band`` places. One bit per word of ``b`` within
+    reach holds the state of the alignment; a zero bit is a matched word."""
+    matched, low, high, state = 0, 0, 0, 0
+    for start in range(0, len(a), band + 1):
+        rows = a[start : start + band + 1]
+        base, end = max(start - band, 0), min(start + len(rows) + band, len(b))
+        passed = base - low
+        matched += passed - (state & (1 << passed) - 1).bit_count()
+        state = state >> passed | (1 << end - base) - (1 << high - base)
+        low, high = base, end
+        full = (1 << end - base) - 1
+        places: dict[int, int] = {}
+        for j, word in enumerate(b[base:end]):
+            places[word] = places.get(word, 0) | 1 << j
+        near = (1 << 2 * band + 1) - 1
+        for i, word in enumerate(rows, start - base):
+            match = places.get(word, 0)
+            match &= near << i - band if i > band else near >> band - i
+            match &= state
+            if match:
+                state = ((state + match) | (state - match)) & full
+    return matched + high - low - state.bit_count()
 
 
 def aligned_similarity(a: list[int], b: list[int], least: float = SIMILARITY) -> float:
     """Words matched by the best alignment that keeps their order, over the
     words of the longer text. Words that lie further apart than an alignment
-    of similarity ``least`` allows are not matched. One bit per word of ``b``
-    holds the state of the alignment."""
+    of similarity ``least`` allows are not matched."""
     longer = max(len(a), len(b))
     band = longer - math.ceil(least * longer)
     if not longer or longer - min(len(a), len(b)) > band:
         return float(not longer)
-    places: dict[int, int] = {}
-    for j, word in enumerate(b):
-        places[word] = places.get(word, 0) | 1 << j
-    full = (1 << len(b)) - 1
-    near = (1 << 2 * band + 1) - 1
-    state = full
-    for i, word in enumerate(a):
-        match = places.get(word, 0)
-        match &= near << i - band if i > band else near >> band - i
-        if match:
-            match &= state
-            state = ((state + match) | (state - match)) & full
-    return (len(b) - state.bit_count()) / longer
+    return matched_words(a, b, band) / longer
+
+
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two texts align with at least ``SIMILARITY``. Equal beginnings
+    and ends are matched at once; a narrow band, which suffices for most
+    copies, is tried before the widest that could still succeed."""
+    longer, shorter = max(len(a), len(b)), min(len(a), len(b))
+    needed = math.ceil(SIMILARITY * longer)
+    if shorter < needed:
+        return False
+    differ = np.flatnonzero(a[:shorter] != b[:shorter])
+    start = int(differ[0]) if len(differ) else shorter
+    differ = np.flatnonzero(a[::-1][: shorter - start] != b[::-1][: shorter - start])
+    end = int(differ[0]) if len(differ) else shorter - start
+    needed -= start + end
+    a_rest, b_rest = a[start : len(a) - end].tolist(), b[start : len(b) - end].tolist()
+    widest, band = longer - math.ceil(SIMILARITY * longer), max(NARROW_BAND, longer - shorter)
+    while needed > 0 and band < widest:
+        if matched_words(a_rest, b_rest, band) >= needed:
+            return True
+        band *= 8
+    return needed <= 0 or matched_words(a_rest, b_rest, widest) >= needed
 
 
 def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        similarity = [
-            aligned_similarity(*(word_hashes(text.as_py().encode()).tolist() for text in texts))
-            for texts in zip(batch["text_a"], batch["text_b"])
+        found = [
+            similar(*(word_hashes(text.as_py().encode()) for text in texts)) for texts in zip(batch["text_a"], batch["text_b"])
         ]
-        yield pa.RecordBatch.from_arrays(
-            [batch["a"], batch["b"], pa.array(similarity, pa.float64())], ["a", "b", "similarity"]
-        )
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(found, pa.bool_())], ["a", "b", "similar"])
 
 
-def verified(pairs: DataFrame, meeting: DataFrame) -> DataFrame:
-    """``pairs`` with the ``similarity`` of their texts, stored."""
-    texts = meeting.select("doc_id", "text")
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return reliable_checkpoint(both.mapInArrow(verify, "a bigint, b bigint, similarity double"))
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` and whether their texts are ``similar``, stored. Only texts of
+    documents in a pair are moved."""
+    pairs = reliable_checkpoint(pairs)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = F.broadcast(ids) if pairs.count() <= BROADCAST_PAIRS else ids
+    needed = texts.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    both = pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
+    return reliable_checkpoint(both.mapInArrow(verify, "a bigint, b bigint, similar boolean"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -201,14 +252,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     first = F.min(F.struct("doc_id", "buckets", "minima")).alias("first")
     distinct = reliable_checkpoint(sketches.groupBy("content").agg(first).select("content", "first.*"))
-    looks = distinct.select("doc_id", "content", "minima").join(meeting_documents(distinct), "doc_id")
-    meeting = reliable_checkpoint(looks.join(texts, ["doc_id", "content"]).drop("content"))
-    tried = verified(pairs_with_leaders(meeting), meeting)
-    similar = F.col("similarity") >= SIMILARITY
-    led = components(tried.where(similar).select("a", "b"))
-    left = pairs_between_groups(meeting, led).join(tried, ["a", "b"], "left_anti")
-    links = verified(left, meeting).where(similar).select("a", "b")
-    groups = components(links.unionAll(led.toDF("a", "b"))).toDF("first_id", "linked_id")
+    rows = reliable_checkpoint(meeting_rows(distinct))
+    no_pairs = distinct.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    groups, unlike, leaders_each, turn = no_pairs.toDF("doc_id", "group_id"), no_pairs, 1, 0
+    while not rows.isEmpty():
+        leaders = reliable_checkpoint(named_leaders(rows, leaders_each, single_first=turn > 1))
+        tried = verified(pairs_with_leaders(rows, leaders, distinct).join(unlike, ["a", "b"], "left_anti"), texts)
+        unlike = unlike.unionAll(tried.where("NOT similar").select("a", "b"))
+        groups = components(tried.where("similar").select("a", "b").unionAll(groups.toDF("a", "b")))
+        rows = reliable_checkpoint(still_open(rows, leaders, groups))
+        leaders_each, turn = leaders_each * MORE_LEADERS, turn + 1
+    groups = groups.toDF("first_id", "linked_id")
     firsts = distinct.select("content", F.col("doc_id").alias("first_id"))
     found = texts.select("doc_id", "content").join(firsts, "content", "left").join(groups, "first_id", "left")
     return found.select("doc_id", F.coalesce("linked_id", "first_id").alias("group_id")).withColumn(

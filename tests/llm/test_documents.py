@@ -248,6 +248,23 @@ def test_alignment_equals_plain_dynamic_programming():
         assert neardup.aligned_similarity(a, b, 0.0) == table[-1][-1] / max(len(a), len(b))
 
 
+def test_narrow_and_cut_alignments_equal_plain_dynamic_programming():
+    rng = random.Random(9)
+    for _ in range(80):
+        a = [rng.randrange(50) for _ in range(rng.randrange(1, 400))]
+        b = [x for x in a if rng.random() > 0.12] + [rng.randrange(50) for _ in range(rng.randrange(12))]
+        band = rng.choice([1, 3, 20, 60, 500])
+        if abs(len(a) - len(b)) > band:
+            continue
+        table = np.zeros((len(a) + 1, len(b) + 1), dtype=int)
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                table[i + 1, j + 1] = table[i, j] + 1 if x == y and abs(i - j) <= band else max(table[i, j + 1], table[i + 1, j])
+        assert neardup.matched_words(a, b, band) == table[-1, -1]
+        whole = neardup.aligned_similarity(a, b) >= neardup.SIMILARITY
+        assert neardup.similar(np.array(a), np.array(b)) == whole
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a bigint, b bigint")
     assert {r["doc_id"]: r["group_id"] for r in neardup.components(links).collect()} == {i: 0 for i in range(1, 41)} | {101: 100}
