@@ -34,9 +34,9 @@ SIMILARITY = 0.8
 #: other in all buckets about once in 100 cases.
 SMALLEST = 5
 BUCKETS = 48
-#: Of the smallest hash under each seed, so many agree in documents that look
-#: alike; where every fifth word differs, 32 do on average.
-LEAST_AGREEING = 18
+#: Documents look alike unless fewer smallest hashes agree than the shared words
+#: of similar texts of their lengths would give, less so many standard deviations.
+DEVIATIONS = 2.5
 #: Leaders that a bucket names in a round, over those of the round before.
 MORE_LEADERS = 32
 #: Places by which matched words may lie apart in the first try.
@@ -63,8 +63,9 @@ def labelled(hashes: np.ndarray) -> np.ndarray:
     return mixed(hashes + occurrence)
 
 
-def order_minhash(text: bytes) -> tuple[list[int], bytes]:
-    """A text's buckets, and two bytes of the smallest hash under each seed."""
+def order_minhash(text: bytes) -> tuple[list[int], bytes, int]:
+    """A text's buckets, two bytes of the smallest hash under each seed, and
+    its number of words."""
     words = word_hashes(text)
     hashes = mixed(labelled(words if len(words) else np.zeros(1, dtype=np.uint64)) ^ SEEDS)
     if hashes.shape[1] > SMALLEST:
@@ -75,7 +76,7 @@ def order_minhash(text: bytes) -> tuple[list[int], bytes]:
     bucket = SEEDS[:, 0]
     for column in smallest.T:
         bucket = mixed(bucket * np.uint64(3) + column)
-    return bucket.view(np.int64).tolist(), smallest.min(axis=1).astype(np.uint16).tobytes()
+    return bucket.view(np.int64).tolist(), smallest.min(axis=1).astype(np.uint16).tobytes(), len(words)
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,28 +85,42 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"], batch["content"],
-                pa.array([b for b, _ in found], pa.list_(pa.int64())), pa.array([m for _, m in found], pa.binary()),
+                pa.array([f[0] for f in found], pa.list_(pa.int64())), pa.array([f[1] for f in found], pa.binary()),
+                pa.array([f[2] for f in found], pa.int64()),
             ],
-            ["doc_id", "content", "buckets", "minima"],
+            ["doc_id", "content", "buckets", "minima", "n_words"],
         )
 
 
+def least_agreeing(longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Smallest hashes that agree at least in nearly all pairs of similar texts
+    with so many words: each agrees with the share of words that both have."""
+    share = SIMILARITY * longer / np.maximum(longer + shorter - SIMILARITY * longer, 1)
+    return BUCKETS * share - DEVIATIONS * np.sqrt(BUCKETS * share * (1 - share))
+
+
 def look_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        n_a, n_b = (batch[c].to_numpy() for c in ("n_words_a", "n_words_b"))
         a, b = (
             np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
             for c in ("minima_a", "minima_b")
         )
-        yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= LEAST_AGREEING))
+        yield batch.select(["a", "b"]).filter(
+            pa.array((a == b).sum(axis=1) >= least_agreeing(np.maximum(n_a, n_b), np.minimum(n_a, n_b)))
+        )
 
 
 def meeting_rows(distinct: DataFrame) -> DataFrame:
-    """``bucket, doc_id, met, group_id`` for documents that share a bucket:
-    how many documents they meet over all buckets, and each its own group."""
-    rows = distinct.select(F.explode("buckets").alias("bucket"), "doc_id")
+    """``bucket, doc_id, n_words, met, group_id`` for documents that share a
+    bucket: ``met`` counts the documents they meet over all buckets; each is
+    its own group."""
+    rows = distinct.select(F.explode("buckets").alias("bucket"), "doc_id", "n_words")
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = rows.join(sizes, "bucket").groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"), F.sum("n").alias("met"))
-    return shared.select(F.explode("buckets").alias("bucket"), "doc_id", "met", F.col("doc_id").alias("group_id"))
+    shared = rows.join(sizes, "bucket").groupBy("doc_id").agg(
+        F.collect_list("bucket").alias("buckets"), F.max("n_words").alias("n_words"), F.sum("n").alias("met")
+    )
+    return shared.select(F.explode("buckets").alias("bucket"), "doc_id", "n_words", "met", F.col("doc_id").alias("group_id"))
 
 
 def named_leaders(rows: DataFrame, leaders: int, single_first: bool) -> DataFrame:
@@ -113,18 +128,20 @@ def named_leaders(rows: DataFrame, leaders: int, single_first: bool) -> DataFram
     others; with ``single_first``, documents without a group come before."""
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(leaders)).alias("slot")
     single = F.lit(single_first) & (F.col("doc_id") == F.col("group_id"))
-    best = F.max(F.struct(single.alias("single"), "met", (-F.col("doc_id")).alias("order"), "doc_id", "group_id")).alias("best")
-    return rows.groupBy("bucket", slot).agg(best).select("bucket", "best.doc_id", "best.group_id")
+    best = F.max(F.struct(single.alias("single"), "met", (-F.col("doc_id")).alias("order"), "doc_id", "n_words", "group_id")).alias("best")
+    return rows.groupBy("bucket", slot).agg(best).select("bucket", "best.doc_id", "best.n_words", "best.group_id")
 
 
 def pairs_with_leaders(rows: DataFrame, leaders: DataFrame, sketches: DataFrame) -> DataFrame:
     """Distinct pairs ``a < b`` of a leader and a document of its bucket that
     look alike and are in different groups."""
-    named = leaders.toDF("bucket", "leader", "leader_group")
-    met = rows.join(named, "bucket").where("group_id != leader_group")
+    named = leaders.toDF("bucket", "leader", "leader_words", "leader_group")
+    near_length = F.least("n_words", "leader_words") >= SIMILARITY * F.greatest("n_words", "leader_words")
+    met = rows.join(named, "bucket").where(near_length & F.expr("group_id != leader_group"))
     pairs = met.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
     for x in "ab":
-        pairs = pairs.join(sketches.select(F.col("doc_id").alias(x), F.col("minima").alias(f"minima_{x}")), x)
+        own = sketches.select("doc_id", "minima", "n_words").toDF(x, f"minima_{x}", f"n_words_{x}")
+        pairs = pairs.join(own, x)
     return pairs.mapInArrow(look_alike, "a bigint, b bigint").distinct()
 
 
@@ -248,9 +265,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     an equal text if there is one, else to none (null), and is kept then."""
     texts = whole_texts(docs).withColumn("content", F.unhex(F.md5("text")))
     sketches = texts.where("doc_id IS NOT NULL").mapInArrow(
-        sketch, "doc_id bigint, content binary, buckets array<bigint>, minima binary"
+        sketch, "doc_id bigint, content binary, buckets array<bigint>, minima binary, n_words bigint"
     )
-    first = F.min(F.struct("doc_id", "buckets", "minima")).alias("first")
+    first = F.min(F.struct("doc_id", "buckets", "minima", "n_words")).alias("first")
     distinct = reliable_checkpoint(sketches.groupBy("content").agg(first).select("content", "first.*"))
     rows = reliable_checkpoint(meeting_rows(distinct))
     no_pairs = distinct.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
