@@ -61,6 +61,9 @@ class Workspace:
     def export_path(self, name: str) -> str:
         return f"{self.root}/exports/{name}"
 
+    def model_path(self, name: str) -> str:
+        return f"{self.root}/models/{name}"
+
     def state_path(self, name: str) -> str:
         return f"{self.root}/state/{name}"
 
