@@ -20,38 +20,61 @@ from staykit.sources.store import checkpoint_dir, reliable_checkpoint
 
 #: A language is accepted if it is likelier than all others together.
 LEAST_LANGUAGE_SCORE = 0.5
-
-
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, unique and ascending with ``doc_id``, which may be
-    repeated or null. The rows are stored, so each keeps its key."""
+#: Up to so many decisions (a few bytes each) are broadcast to the documents;
+#: more are joined to them.
+BROADCAST_DECISIONS = 1_000_000
+
+
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows and the name of a column that tells them apart: ``doc_id`` if
+    it does, else a new one, ascending with ``doc_id``. Rows are then stored,
+    so that each keeps its key."""
+    n, filled, distinct = docs.agg(F.count("*"), F.count("doc_id"), F.count_distinct("doc_id")).first()
+    if n == filled == distinct:
+        return docs, "doc_id"
+    key = unused(docs, "row_key")
     ordered = docs.orderBy(F.col("doc_id").asc_nulls_last())
-    return reliable_checkpoint(ordered.withColumn("row_key", F.monotonically_increasing_id()))
+    return reliable_checkpoint(ordered.withColumn(key, F.monotonically_increasing_id())), key
 
 
-def by_row_key(keyed: DataFrame) -> DataFrame:
-    """The rows of ``with_row_keys`` with their key as ``doc_id``."""
-    return keyed.drop("doc_id").withColumnRenamed("row_key", "doc_id")
+def joined(rows: DataFrame, decisions: DataFrame, key: str, how: str) -> DataFrame:
+    """``rows`` joined with stored ``decisions``, so that texts only move if
+    the decisions are too many to broadcast."""
+    decisions = reliable_checkpoint(decisions)
+    few = decisions.count() <= BROADCAST_DECISIONS
+    return rows.join(F.broadcast(decisions) if few else decisions, key, how)
 
 
 def keep_rows(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rows that ``decide`` marks as ``kept``, in their own columns."""
-    keyed = with_row_keys(docs)
-    kept = decide(by_row_key(keyed)).where("kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    """Rows but those that ``decide`` marks as not ``kept``, in their own
+    columns."""
+    rows, key = with_row_keys(docs)
+    decided = decide(rows.select(F.col(key).alias("doc_id"), "text"))
+    dropped = decided.where("NOT kept").select(F.col("doc_id").alias(key))
+    return joined(rows, dropped, key, "left_anti").select(*docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language; a missing language label is
-    filled in. Rows without a text go too."""
-    keyed = with_row_keys(docs)
-    found = languages.identify(by_row_key(keyed), languages.train(docs))
-    accepted = found.where(
-        (F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    )
-    predicted = accepted.select(F.col("doc_id").alias("row_key"), "lang_pred")
-    labelled = keyed.join(predicted, "row_key").withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return labelled.select(*docs.columns)
+    """Drop documents in none of the languages that labelled documents are in;
+    a missing language label is filled in. Rows without a text go too."""
+    rows, key = with_row_keys(docs)
+    own = rows.select(F.col(key).alias("doc_id"), "text", "lang")
+    found = reliable_checkpoint(languages.identify(own, languages.train(own)))
+    judged = languages.in_learned_language(found, own.select("doc_id", "lang"))
+    accepted = F.col("learned") & (F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    judged = reliable_checkpoint(judged.select("doc_id", "lang_pred", accepted.alias("accepted")))
+    kept = joined(rows, judged.where("NOT accepted").select(F.col("doc_id").alias(key)), key, "left_anti")
+    filled = unused(docs, "filled_lang")
+    missing = judged.where("accepted").join(own.where("lang IS NULL").select("doc_id"), "doc_id")
+    labelled = joined(kept, missing.select(F.col("doc_id").alias(key), F.col("lang_pred").alias(filled)), key, "left")
+    return labelled.withColumn("lang", F.coalesce("lang", filled)).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -67,8 +90,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace secrets within texts; every document stays."""
     ratios = secretscan.train(secretscan.labelled_tokens(docs))
-    found = secretscan.with_spans(docs, ratios)
-    clean = found.withColumn("text", secretscan.redacted(F.col("text"), F.col("spans")))
+    clean = docs.withColumn("text", secretscan.cleaned(F.col("text"), ratios))
     return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
