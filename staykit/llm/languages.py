@@ -31,6 +31,10 @@ DEPTH = 3
 #: Text is preceded by this many line feeds as its first context.
 START = b"\n" * DEPTH
 BLOCK_BYTES = 1 << 20
+#: A text is foreign if its code is so many times as long as is usual, and more
+#: than these bits beyond that.
+FOREIGN_TIMES = 2.5
+FREE_BITS = 32.0
 
 
 @dataclass
@@ -54,12 +58,12 @@ class LanguageModel:
             total += self.bits[context * n + s[3:]].sum(axis=0, dtype=np.float64)
         return total
 
-    def predict(self, text: bytes) -> tuple[str, float]:
-        """The likeliest language and its probability, all being equally
-        likely beforehand."""
+    def predict(self, text: bytes) -> tuple[str, float, float]:
+        """The likeliest language, its probability, all being equally likely
+        beforehand, and the bits that the text takes under it."""
         bits = self.code_lengths(text)
         best = int(bits.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000.0)).sum())
+        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000.0)).sum()), float(bits[best])
 
 
 def build_model(languages: list[str], language: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> LanguageModel:
@@ -138,7 +142,8 @@ def train(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) ->
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row, from its whole text alone.
+    """``doc_id, lang_pred, score, bits, n_bytes`` for every row, from its whole
+    text alone: the language, its probability, the text's code length and size.
     A null text, one without a letter, and any text when there is no model
     are undetermined with score 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -147,17 +152,31 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         model = shared.value
         for batch in batches:
             found = [
-                model.predict(text.as_py().encode()) if model and lettered.as_py() else (UNDETERMINED, 0.0)
+                model.predict(text.as_py().encode()) if model and lettered.as_py() else (UNDETERMINED, 0.0, 0.0)
                 for text, lettered in zip(batch["text"], batch["lettered"])
             ]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"],
-                "lang_pred": pa.array([lang for lang, _ in found], pa.string()),
-                "score": pa.array([score for _, score in found], pa.float64()),
+                "lang_pred": pa.array([f[0] for f in found], pa.string()),
+                "score": pa.array([f[1] for f in found], pa.float64()),
+                "bits": pa.array([f[2] for f in found], pa.float64()),
+                "n_bytes": batch["n_bytes"],
             })
 
-    lettered = whole_texts(docs).withColumn("lettered", F.col("text").rlike(r"\p{L}"))
-    return lettered.mapInArrow(run, "doc_id bigint, lang_pred string, score double")
+    lettered = whole_texts(docs).select("*", F.col("text").rlike(r"\p{L}").alias("lettered"), F.octet_length("text").cast("long").alias("n_bytes"))
+    return lettered.mapInArrow(run, "doc_id bigint, lang_pred string, score double, bits double, n_bytes bigint")
+
+
+def in_learned_language(found: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``learned`` to the result of ``identify``: whether a text is in its
+    predicted language at all. It isn't if its code is far longer than that
+    of texts labelled so (``labels``: ``doc_id, lang``), byte for byte; short
+    texts get some bits more. Without a labelled text, none is."""
+    right = found.join(labels.where("lang IS NOT NULL"), "doc_id").where("lang = lang_pred AND n_bytes > 0")
+    usual = right.groupBy("lang_pred").agg(F.percentile_approx(F.col("bits") / F.col("n_bytes"), 0.5).alias("usual_bits"))
+    allowed = F.lit(FOREIGN_TIMES) * F.col("usual_bits") * F.col("n_bytes") + FREE_BITS
+    known = found.join(F.broadcast(usual), "lang_pred", "left")  # one row per language
+    return known.withColumn("learned", F.coalesce(F.col("bits") <= allowed, F.lit(False))).drop("usual_bits")
 
 
 def held_out(doc_id: Column) -> Column:

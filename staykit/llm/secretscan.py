@@ -24,7 +24,11 @@ CREDENTIALS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 RANDOM = "random"
-TOKEN = r"[A-Za-z0-9+/_-]{16,}"
+#: Stands for each character of a credential; no text holds this code point.
+MASK = "\uffff"
+#: A whole run of token characters that no credential touches.
+FREE_TOKEN = rf"(?<![{MASK}A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}+(?!{MASK})"
+MATCHES_AT_ONCE = 256
 #: Natural logarithm of how much likelier "random" must be than "ordinary".
 LEAST_RATIO = 12.0
 #: Documents, drawn by a hash of the id, whose words stand for ordinary ones.
@@ -39,11 +43,22 @@ BACKED = 10
 SPANS = "array<struct<start: int, rank: int, kind: string, end: int>>"
 
 
+def bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def matched_parts(text: Column, pattern: str) -> Column:
+    """Each leftmost match that doesn't overlap an earlier one, with the text in
+    the ``gap`` before it; the last part has no match."""
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.arrays_zip(F.split(text, pattern).alias("gap"), matches.alias("match"))
+
+
 def found_spans(text: Column, pattern: str, kind: str, rank: int, keep=None) -> Column:
     """Spans of all leftmost matches that don't overlap, in code points; with
-    ``keep``, a condition on an index, only matches that meet it."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.arrays_zip(F.split(text, pattern).alias("gap"), matches.alias("match"))
+    ``keep``, a condition on a match, only those that meet it. Matches are taken
+    a few hundred at a time, so that no long list is copied for each of them."""
     none = F.array().cast(SPANS)
 
     def add(found: Column, part: Column) -> Column:
@@ -57,17 +72,51 @@ def found_spans(text: Column, pattern: str, kind: str, rank: int, keep=None) ->
             end.alias("at"), F.when(wanted, F.concat(found["spans"], F.array(span))).otherwise(found["spans"]).alias("spans")
         )
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda found: found["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    def shifted(run: Column, by: Column) -> Column:
+        return F.transform(run["spans"], lambda span: F.struct(
+            (span["start"] + by).alias("start"), span["rank"].alias("rank"), span["kind"].alias("kind"), (span["end"] + by).alias("end")
+        ))
+
+    def joined(runs: Column) -> Column:
+        starts = F.aggregate(
+            runs, F.array(F.lit(0)), lambda starts, run: F.concat(starts, F.array(F.element_at(starts, -1) + run["at"]))
+        )
+        return F.flatten(F.zip_with(runs, F.slice(starts, 1, F.size(runs)), shifted))
+
+    def spans(parts: Column) -> Column:
+        first = F.sequence(F.lit(1), F.size(parts), F.lit(MATCHES_AT_ONCE))
+        empty = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        return bound(F.transform(first, lambda i: F.aggregate(F.slice(parts, i, F.lit(MATCHES_AT_ONCE)), empty, add)), joined)
+
+    return F.when(text.rlike(pattern), bound(matched_parts(text, pattern), spans)).otherwise(none)
+
+
+def long_enough(group: int, least: int, pattern: str):
+    return lambda match: F.char_length(F.regexp_extract(match, pattern, group)) >= least
+
+
+def masked(text: Column, pattern: str, keep) -> Column:
+    """``text`` with every character of the matches that ``keep`` accepts
+    replaced by MASK."""
+    def part(p: Column) -> Column:
+        cover = F.repeat(F.lit(MASK), F.char_length(p["match"]))
+        return F.concat(p["gap"], F.when(p["match"].isNull(), "").when(keep(p["match"]), cover).otherwise(p["match"]))
+
+    return F.when(text.rlike(pattern), F.array_join(F.transform(matched_parts(text, pattern), part), "")).otherwise(text)
+
+
+def without_credentials(text: Column) -> Column:
+    """``text`` with all credentials that the three patterns find masked."""
+    text = F.translate(text, MASK, " ")
+    for pattern, group, least in CREDENTIALS.values():
+        text = masked(text, pattern, long_enough(group, least, pattern))
+    return text
 
 
 def credential_spans(text: Column) -> Column:
     """Spans of the three patterns, by start, then kind as listed."""
     kinds = [
-        found_spans(
-            text, pattern, kind, rank,
-            lambda match, p=pattern, g=group, n=least: F.char_length(F.regexp_extract(match, p, g)) >= n,
-        )
+        found_spans(text, pattern, kind, rank, long_enough(group, least, pattern))
         for rank, (kind, (pattern, group, least)) in enumerate(CREDENTIALS.items())
     ]
     return F.sort_array(F.concat(*kinds))
@@ -122,22 +171,31 @@ def random_ratio(token: Column, ratios: list[float]) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda total, step: total + F.coalesce(step, F.lit(0.0)))
 
 
-def free_tokens(text: Column, credentials: Column, ratios: list[float]) -> Column:
-    """Spans of random tokens that touch none of ``credentials``."""
-    tokens = found_spans(text, TOKEN, RANDOM, len(CREDENTIALS), lambda token: random_ratio(token, ratios) > LEAST_RATIO)
-    return F.filter(
-        tokens, lambda t: ~F.exists(credentials, lambda c: (c["start"] < t["end"]) & (t["start"] < c["end"]))
-    )
+def is_random(ratios: list[float]):
+    return lambda token: random_ratio(token, ratios) > LEAST_RATIO
+
+
+def free_tokens(text: Column, ratios: list[float]) -> Column:
+    """Spans of random tokens in a text whose credentials are masked, but of
+    none that a credential is part of."""
+    return found_spans(text, FREE_TOKEN, RANDOM, len(CREDENTIALS), is_random(ratios))
 
 
 def with_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """``docs`` with the ``credentials`` that the patterns find in ``text``
     and ``spans``, which adds random tokens that touch none of them. Spans are
-    in code points, end exclusive, by start, then kind. A null text has none."""
+    in code points, end exclusive, by start, then kind. A null text has none.
+    Columns of these names are replaced."""
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumn("credentials", credential_spans(text))
-    spans = F.concat("credentials", free_tokens(text, F.col("credentials"), ratios))
-    return found.withColumn("spans", F.sort_array(spans))
+    return found.withColumn("spans", F.sort_array(F.concat("credentials", free_tokens(without_credentials(text), ratios))))
+
+
+def cleaned(text: Column, ratios: list[float], mark: str = "[SECRET]") -> Column:
+    """``text`` with a mark in place of every secret, one for secrets without
+    anything between them."""
+    hidden = masked(without_credentials(text), FREE_TOKEN, is_random(ratios))
+    return F.when(F.contains(hidden, F.lit(MASK)), F.regexp_replace(hidden, f"{MASK}+", mark.replace("$", r"\$"))).otherwise(text)
 
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:

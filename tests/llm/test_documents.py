@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -307,6 +310,50 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert {r["doc_id"] for r in packed.collect()} == set(range(30))
 
 
+def test_stages_keep_clashing_columns_and_take_empty_tables(spark, texts):
+    extra = ("row_key", "lang_pred", "spans", "credentials", "filled_lang", "kept", "bits")
+    docs = frame(spark, texts, [1, *range(1, len(texts))])
+    for column in extra:
+        docs = docs.withColumn(column, F.concat(F.lit(column), "doc_id"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), "").count() == 0
+        docs = stage(spark, docs, "")
+    assert docs.count() > 50 and docs.where(" OR ".join(f"{c} != '{c}' || doc_id" for c in extra)).count() == 0
+
+
+def test_texts_in_no_learned_language_go(spark, sf001):
+    """The foreign texts are made up for the test."""
+    rng = random.Random(17)
+    foreign = [
+        "La mattina dopo il vento era calato e il porto sembrava dormire sotto una luce pallida, mentre i pescatori tornavano.",
+        "На следующее утро ветер стих, и гавань казалась спящей под бледным светом, а рыбаки медленно возвращались домой.",
+        "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(300)),
+        base64.b64encode(rng.randbytes(240)).decode(),
+    ]
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select(*SCHEMA.replace(",", "").split()[::2])
+    added = spark.createDataFrame([(-1 - i, text, None, "s", 0) for i, text in enumerate(foreign)], SCHEMA)
+    left = corpus_pipeline.identify_language(spark, docs.unionByName(added), "")
+    assert left.where("doc_id < 0").count() == 0
+    labelled = docs.where("lang IS NOT NULL AND text RLIKE '[a-zA-Z]'")
+    assert labelled.join(left, "doc_id", "left_anti").count() <= 0.01 * labelled.count()
+
+
+def test_many_secrets_in_one_text_take_little_time(spark):
+    """The checksums and the key are made up for the test."""
+    sums = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(16_000)]
+    text = "\n".join(f"{s}  file{i}" for i, s in enumerate(sums)) + "\nzQ8vT1nXw4LmR7sKd2Hy9BfJ"
+    ratios = secretscan.train(secretscan.labelled_tokens(frame(spark, ["understanding responsibility organisation"] * 40)))
+    docs = frame(spark, [text])
+    secretscan.with_spans(frame(spark, ["x"]), ratios).collect()
+    start = time.monotonic()
+    spans = secretscan.with_spans(docs, ratios).first()["spans"]
+    took = time.monotonic() - start
+    assert [(s["start"], s["end"]) for s in spans[:-1]] == [(m.start(), m.end()) for m in re.finditer("[0-9a-f]{64}", text)]
+    assert spans[-1]["kind"] == "random" and took < 15
+    clean = docs.select(secretscan.cleaned(F.col("text"), ratios)).first()[0]
+    assert clean == "\n".join(f"[SECRET]  file{i}" for i in range(16_000)) + "\n[SECRET]"
+
+
 def test_repeated_and_missing_ids_lose_and_double_nothing(spark):
     rng = random.Random(16)
     a, b, c, d = (sentence(rng, 80) for _ in range(4))
