@@ -26,6 +26,8 @@ CREDENTIALS = {
 RANDOM = "random"
 #: Stands for each character of a credential; no text holds this code point.
 MASK = "\uffff"
+#: No secret is found in a text without such a run.
+LONG_RUN = r"[A-Za-z0-9+/_.=-]{12,}"
 #: A whole run of token characters that no credential touches.
 FREE_TOKEN = rf"(?<![{MASK}A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}+(?!{MASK})"
 MATCHES_AT_ONCE = 256
@@ -102,7 +104,9 @@ def masked(text: Column, pattern: str, keep) -> Column:
         cover = F.repeat(F.lit(MASK), F.char_length(p["match"]))
         return F.concat(p["gap"], F.when(p["match"].isNull(), "").when(keep(p["match"]), cover).otherwise(p["match"]))
 
-    return F.when(text.rlike(pattern), F.array_join(F.transform(matched_parts(text, pattern), part), "")).otherwise(text)
+    return bound(
+        text, lambda t: F.when(t.rlike(pattern), F.array_join(F.transform(matched_parts(t, pattern), part), "")).otherwise(t)
+    )
 
 
 def without_credentials(text: Column) -> Column:
@@ -176,9 +180,11 @@ def is_random(ratios: list[float]):
 
 
 def free_tokens(text: Column, ratios: list[float]) -> Column:
-    """Spans of random tokens in a text whose credentials are masked, but of
-    none that a credential is part of."""
-    return found_spans(text, FREE_TOKEN, RANDOM, len(CREDENTIALS), is_random(ratios))
+    """Spans of random tokens that touch no credential."""
+    spans = bound(
+        without_credentials(text), lambda hidden: found_spans(hidden, FREE_TOKEN, RANDOM, len(CREDENTIALS), is_random(ratios))
+    )
+    return F.when(text.rlike(LONG_RUN), spans).otherwise(F.array().cast(SPANS))
 
 
 def with_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -188,14 +194,15 @@ def with_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
     Columns of these names are replaced."""
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumn("credentials", credential_spans(text))
-    return found.withColumn("spans", F.sort_array(F.concat("credentials", free_tokens(without_credentials(text), ratios))))
+    return found.withColumn("spans", F.sort_array(F.concat("credentials", free_tokens(text, ratios))))
 
 
 def cleaned(text: Column, ratios: list[float], mark: str = "[SECRET]") -> Column:
     """``text`` with a mark in place of every secret, one for secrets without
     anything between them."""
     hidden = masked(without_credentials(text), FREE_TOKEN, is_random(ratios))
-    return F.when(F.contains(hidden, F.lit(MASK)), F.regexp_replace(hidden, f"{MASK}+", mark.replace("$", r"\$"))).otherwise(text)
+    shown = bound(hidden, lambda t: F.when(F.contains(t, F.lit(MASK)), F.regexp_replace(t, f"{MASK}+", mark.replace("$", r"\$"))).otherwise(text))
+    return F.when(text.rlike(LONG_RUN), shown).otherwise(text)
 
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
