@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staykit.functions.flags import lenient_flag
+
 from staykit.functions.numbers import round_mean_half_away
 
 
@@ -230,3 +232,20 @@ def neighbourhood_scorecard(master: DataFrame, sentiment_by_neighbourhood: DataF
         F.coalesce(F.col("total_reviews"), F.lit(0)).cast("bigint").alias("total_reviews"),
         "average_sentiment_score",
     )
+
+
+def supply_cube(master: DataFrame) -> DataFrame:
+    """Listings, distinct hosts and median price for every combination of
+    neighbourhood, room type and superhost status, with all subtotals and the
+    grand total. A column that a subtotal leaves out is NULL and its mark true;
+    with the mark false, NULL stands for listings without a value."""
+    marks = {"neighbourhood_cleansed": "all_neighbourhoods", "room_type": "all_room_types", "host_is_superhost": "all_superhosts"}
+    rows = master.select(
+        "neighbourhood_cleansed", "room_type", lenient_flag("host_is_superhost").alias("host_is_superhost"), "host_id", "analysis_price"
+    )
+    return rows.cube(*marks).agg(
+        *[(F.grouping(column) == 1).alias(mark) for column, mark in marks.items()],
+        F.count("*").alias("listing_count"),
+        F.count_distinct("host_id").alias("host_count"),
+        F.median("analysis_price").alias("median_price"),
+    )

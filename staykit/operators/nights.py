@@ -21,3 +21,39 @@ def closed_night_stretches(calendar: DataFrame) -> DataFrame:
     return runs.groupBy("listing_id", "run").agg(
         F.min("date").alias("first_night"), F.max("date").alias("last_night"), F.count("*").alias("nights")
     ).drop("run")
+
+
+def closed_stretch_revenue(calendar: DataFrame) -> DataFrame:
+    """What each closed stretch may have earned: its ``nights`` times
+    ``last_open_price``, the lowest price stated for the latest open night
+    before it (``price_date``), however far back; NULL if there is none.
+
+    Stretches and the prices of open nights are put in one order per listing, at
+    most two rows a date, and each stretch takes the last price before it."""
+    stretches = closed_night_stretches(calendar).withColumn("offer", F.lit(None).cast("struct<date: date, price: double>"))
+    offers = (
+        calendar.where(F.col("date").isNotNull() & F.col("available_bool") & F.col("price_clean").isNotNull())
+        .groupBy("listing_id", "date").agg(F.min("price_clean").alias("price"))
+        .select("listing_id", F.col("date").alias("first_night"), F.struct("date", "price").alias("offer"))
+    )
+    events = stretches.drop("last_night").unionByName(offers, allowMissingColumns=True)
+    before = Window.partitionBy("listing_id").orderBy("first_night", F.col("offer").isNotNull())
+    latest = F.last("offer", ignorenulls=True).over(before)
+    priced = events.withColumn("latest", latest).where("nights IS NOT NULL")
+    return priced.select(
+        "listing_id", "first_night", "nights", F.col("latest.date").alias("price_date"),
+        F.col("latest.price").alias("last_open_price"), (F.col("nights") * F.col("latest.price")).alias("estimated_revenue"),
+    )
+
+
+def forward_availability(calendar: DataFrame, days: int = 30) -> DataFrame:
+    """For every listing and known night, how many of the ``days`` dates from
+    then on are known, and how many of them are open in at least one unit.
+    Missing dates are neither."""
+    usable = calendar.where(F.col("date").isNotNull() & F.col("available_bool").isNotNull())
+    nights = usable.groupBy("listing_id", "date").agg(F.bool_or("available_bool").alias("open"))
+    ahead = Window.partitionBy("listing_id").orderBy(F.unix_date("date")).rangeBetween(0, days - 1)
+    return nights.select(
+        "listing_id", "date", F.count("*").over(ahead).alias(f"known_nights_{days}"),
+        F.count_if("open").over(ahead).alias(f"open_nights_{days}"),
+    )

@@ -4,9 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staykit.operators import market, warehouse
+from staykit.operators import guests, market, nearby, warehouse
 from staykit.plans import inputs
-from staykit.plans.inputs import MASTER_SQL_CTES, sql_half_away
+from staykit.plans.inputs import MASTER_SQL_CTES, sql_currency, sql_half_away, sql_lenient_flag, sql_strip
+
+
+def market_supply_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supply, hosts and median price with all subtotals."""
+    return market.supply_cube(inputs.listing_master(spark, source_dir))
+
+
+def nearby_comparables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each listing's price compares with its kind within 500 m."""
+    return nearby.nearby_comparables(inputs.raw(spark, source_dir, "listings"))
+
+
+def co_visited_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings that the same guests visit."""
+    return guests.co_visited_listings(inputs.raw(spark, source_dir, "reviews"))
 
 
 def dim_host(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,3 +211,33 @@ def neighbourhood_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = review_text.review_sentiment(review_text.review_corpus(read_table(spark, source_dir, "reviews")))
     sentiment = review_text.neighbourhood_sentiment(review_text.listing_sentiment(scored, master))
     return market.neighbourhood_scorecard(master, sentiment)
+
+MARKET_SUPPLY_CUBE_REFERENCE_SQL = MASTER_SQL_CTES + f"""
+SELECT neighbourhood_cleansed, room_type, host_is_superhost, grouping(neighbourhood_cleansed) = 1 AS all_neighbourhoods,
+       grouping(room_type) = 1 AS all_room_types, grouping(host_is_superhost) = 1 AS all_superhosts,
+       count(*) AS listing_count, count(DISTINCT host_id) AS host_count, median(analysis_price) AS median_price
+FROM (SELECT * REPLACE ({sql_lenient_flag('host_is_superhost')} AS host_is_superhost) FROM listing_master)
+GROUP BY CUBE (neighbourhood_cleansed, room_type, host_is_superhost)"""
+
+NEARBY_COMPARABLES_REFERENCE_SQL = f"""
+WITH place AS (
+  SELECT id, lower({sql_strip('room_type')}) AS kind, radians(latitude) AS lat, radians(longitude) AS lon,
+         CASE WHEN {sql_currency('price')} > 0 THEN {sql_currency('price')} END AS price
+  FROM listings WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+)
+SELECT a.id, count(b.id) AS comparable_count, median(b.price) AS median_price, any_value(a.price) / median(b.price) AS price_ratio
+FROM place a LEFT JOIN place b ON a.id != b.id AND a.kind = b.kind AND 2 * 6371000 * asin(least(1, sqrt(
+  pow(sin((a.lat - b.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2)))) <= 500
+GROUP BY a.id"""
+
+CO_VISITED_LISTINGS_REFERENCE_SQL = """
+WITH visit AS (SELECT DISTINCT listing_id, reviewer_id FROM reviews),
+guest AS (SELECT listing_id, count(*) AS n FROM visit GROUP BY listing_id),
+pair AS (
+  SELECT a.listing_id AS listing_a, b.listing_id AS listing_b, count(*) AS common_guests
+  FROM visit a JOIN visit b ON a.reviewer_id = b.reviewer_id AND a.listing_id < b.listing_id
+  GROUP BY ALL HAVING count(*) >= 3
+)
+SELECT listing_a, listing_b, common_guests,
+       common_guests * (SELECT count(DISTINCT reviewer_id) FROM visit) / (a.n * b.n) AS lift
+FROM pair JOIN guest a ON listing_a = a.listing_id JOIN guest b ON listing_b = b.listing_id"""

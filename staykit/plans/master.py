@@ -68,6 +68,16 @@ def closed_night_stretches(spark: SparkSession, source_dir: str) -> DataFrame:
     return nights.closed_night_stretches(inputs.clean_calendar(spark, source_dir))
 
 
+def closed_stretch_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each closed stretch may have earned at the last open price."""
+    return nights.closed_stretch_revenue(inputs.clean_calendar(spark, source_dir))
+
+
+def forward_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open nights among the next 30, for every listing and night."""
+    return nights.forward_availability(inputs.clean_calendar(spark, source_dir))
+
+
 CLEAN_CALENDAR_REFERENCE_SQL = CLEAN_CALENDAR_SQL
 CLEAN_REVIEWS_REFERENCE_SQL = CLEAN_REVIEWS_SQL
 CLEAN_NEIGHBOURHOODS_REFERENCE_SQL = (
@@ -89,3 +99,18 @@ opening AS (
 numbered AS (SELECT *, sum(opens::int) OVER (PARTITION BY listing_id ORDER BY date) AS run FROM opening)
 SELECT listing_id, min(date) AS first_night, max(date) AS last_night, max(date) - min(date) + 1 AS nights
 FROM numbered GROUP BY listing_id, run"""
+CLOSED_STRETCH_REVENUE_REFERENCE_SQL = f"""
+WITH stretch AS ({CLOSED_NIGHT_STRETCHES_REFERENCE_SQL}),
+offer AS (
+  SELECT listing_id, date, min(price_clean) AS price FROM ({CLEAN_CALENDAR_SQL})
+  WHERE date IS NOT NULL AND available_bool AND price_clean IS NOT NULL GROUP BY listing_id, date
+)
+SELECT s.listing_id, first_night, nights, o.date AS price_date, o.price AS last_open_price, nights * o.price AS estimated_revenue
+FROM stretch s ASOF LEFT JOIN offer o ON s.listing_id = o.listing_id AND s.first_night > o.date"""
+FORWARD_AVAILABILITY_REFERENCE_SQL = f"""
+SELECT listing_id, date, count(*) OVER ahead AS known_nights_30, count(*) FILTER (open) OVER ahead AS open_nights_30
+FROM (
+  SELECT listing_id, date, bool_or(available_bool) AS open FROM ({CLEAN_CALENDAR_SQL})
+  WHERE date IS NOT NULL AND available_bool IS NOT NULL GROUP BY listing_id, date
+)
+WINDOW ahead AS (PARTITION BY listing_id ORDER BY date RANGE BETWEEN CURRENT ROW AND INTERVAL 29 DAYS FOLLOWING)"""
