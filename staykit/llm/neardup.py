@@ -43,6 +43,10 @@ MORE_LEADERS = 32
 NARROW_BAND = 64
 #: Up to so many pairs, the ids in them are broadcast (16 bytes a pair).
 BROADCAST_PAIRS = 500_000
+#: Texts of a round's pairs are broadcast up to this size, and the pairs dealt
+#: out so many to a task.
+BROADCAST_TEXT_BYTES = 32 << 20
+PAIRS_PER_TASK = 4_000
 SEEDS = np.random.default_rng(5).integers(1 << 63, size=(BUCKETS, 1), dtype=np.uint64)
 
 
@@ -223,13 +227,18 @@ def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` and whether their texts are ``similar``, stored. Only texts of
-    documents in a pair are moved."""
+    documents in a pair are moved; if they are small they are broadcast, so a
+    text in many pairs isn't copied for each of them."""
     pairs = reliable_checkpoint(pairs)
+    n = pairs.count()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = F.broadcast(ids) if pairs.count() <= BROADCAST_PAIRS else ids
-    needed = texts.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    both = pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
-    return reliable_checkpoint(both.mapInArrow(verify, "a bigint, b bigint, similar boolean"))
+    needed = texts.select("doc_id", "text").join(F.broadcast(ids) if n <= BROADCAST_PAIRS else ids, "doc_id", "left_semi")
+    few = n <= BROADCAST_PAIRS and (needed.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= BROADCAST_TEXT_BYTES
+    both = pairs.repartition(n // PAIRS_PER_TASK + 1) if few else pairs
+    for x in "ab":
+        side = needed.toDF(x, f"text_{x}")
+        both = both.join(F.broadcast(side) if few else side, x)
+    return reliable_checkpoint(both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a bigint, b bigint, similar boolean"))
 
 
 def components(links: DataFrame) -> DataFrame:
