@@ -70,12 +70,18 @@ def compare(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def snapshot_drift(spark: SparkSession, root: str, listings: DataFrame, day: date) -> DataFrame:
-    """Store the summary of the snapshot of ``day`` in the folder ``root``,
-    replacing that of the same day, and compare it with the latest one stored
-    before it. No rows for the first snapshot."""
+    """Add the summary of the snapshot of ``day`` to those in the folder
+    ``root`` and compare it with the latest one of an earlier day. Of several
+    summaries of a day the newest counts. No rows for the first snapshot."""
     path = f"{root.rstrip('/')}/summaries"
-    summarise(listings).write.mode("overwrite").parquet(f"{path}/snapshot_date={day.isoformat()}")
-    stored = spark.read.parquet(path).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    summary = summarise(listings).select(F.lit(day).alias("snapshot_date"), F.current_timestamp().alias("written_at"), "*")
+    summary.write.mode("append").parquet(path)
+    stored = spark.read.parquet(path)
     last = stored.where(F.col("snapshot_date") < F.lit(day)).select(F.max("snapshot_date")).first()[0]
-    before, after = (stored.where(F.col("snapshot_date").eqNullSafe(F.lit(when).cast("date"))) for when in (last, day))
-    return compare(before, after)
+
+    def newest(when: date | None) -> DataFrame:
+        of_day = stored.where(F.col("snapshot_date").eqNullSafe(F.lit(when).cast("date")))
+        figures = F.struct("column_name", "row_count", "missing", "sketch")
+        return of_day.groupBy("column_name").agg(F.max_by(figures, "written_at").alias("f")).select("f.*")
+
+    return compare(newest(last), newest(day))

@@ -144,17 +144,24 @@ DEFAULT_STATEMENTS = (
 )
 
 
-def run_sql(spark: SparkSession, source_dir: str, statements: Sequence[str] = DEFAULT_STATEMENTS) -> DataFrame:
+def run_sql(spark: SparkSession, source_dir: str, statements: Sequence[str] = DEFAULT_STATEMENTS,
+            output_dir: str | None = None) -> DataFrame:
     """Run SQL statements in order over the warehouse tables and export the
     whole result of statement n as ``query_0n_output``. The first failing
     statement stops the run; earlier exports remain. One row per statement
-    with its result's columns and row count."""
+    with its result's columns and row count.
+
+    Exports go to ``output_dir``, where none of these names may exist yet: the
+    library deletes nothing in a folder that it is given. Without one they go to
+    ``sql_batch`` among the workspace's exports and replace those of an earlier
+    run."""
     ws = current_warehouse(spark, source_dir)
     register_warehouse(ws)
     rows = []
     for number, statement in enumerate(statements, start=1):
         name, result = f"query_{number:02d}_output", spark.sql(statement)
-        rows.append((number, name, result.columns, ws.export_csv(result, name)))
+        written = ws.export_csv(result, f"sql_batch/{name}", folder=output_dir and f"{output_dir.rstrip('/')}/{name}")
+        rows.append((number, name, result.columns, written))
     return spark.createDataFrame(
         rows, "statement_number int, output_name string, column_names array<string>, row_count bigint"
     )

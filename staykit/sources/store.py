@@ -15,10 +15,12 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WORKSPACE_CONF = "staykit.workspace"
 
@@ -61,8 +63,9 @@ class Workspace:
     def export_path(self, name: str) -> str:
         return f"{self.root}/exports/{name}"
 
-    def model_path(self, name: str) -> str:
-        return f"{self.root}/models/{name}"
+    def new_model_path(self, name: str) -> str:
+        """A folder for a newly fitted model; earlier ones stay."""
+        return f"{self.root}/models/{name}-{uuid.uuid4().hex}"
 
     def state_path(self, name: str) -> str:
         return f"{self.root}/state/{name}"
@@ -85,21 +88,24 @@ class Workspace:
                 return False
             raise
 
-    def export_csv(self, df: DataFrame, name: str, single_file: bool = False) -> int:
+    def export_csv(self, df: DataFrame, name: str, single_file: bool = False, folder: str | None = None) -> int:
         """Export a headed CSV (NULL as an empty field) and return its row
-        count. ``single_file`` is for bounded summaries only."""
+        count. ``single_file`` is for bounded summaries only. A ``folder``
+        outside the workspace must not exist yet."""
+        if untyped := [f.name for f in df.schema if isinstance(f.dataType, T.NullType)]:
+            df = df.withColumns({name: F.lit(None).cast("string") for name in untyped})
         written = Observation()
         counted = df.observe(written, F.count(F.lit(1)).alias("n"))
         out = counted.coalesce(1) if single_file else counted
         (
-            out.write.mode("overwrite")
+            out.write.mode("error" if folder else "overwrite")
             .option("header", True)
             .option("escape", '"')
             .option("nullValue", "")
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .csv(self.export_path(name))
+            .csv(folder or self.export_path(name))
         )
         return written.get.get("n", 0)
 

@@ -7,11 +7,13 @@ import shutil
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from staykit.operators.ranktests import kruskal_wallis, mann_whitney
-from staykit.plans import hypotheses, jobs, market, segments
+from staykit.plans import hypotheses, jobs, market, profiles, segments
 from staykit.sources.raw import MissingColumnsError, read_csv, require_columns
+from staykit.sources.store import Workspace
 from staykit.streaming import summaries
 
 
@@ -95,6 +97,23 @@ def test_sql_over_named_warehouse_tables(spark, sf0001):
     assert jobs.sql_analysis_run(spark, sf0001).count() == 7
 
 
+def test_sql_results_go_to_the_given_folder(spark, sf0001, tmp_path):
+    statements = ["SELECT id, name FROM listing_master", "SELECT 1 AS one, NULL AS none"]
+    report = jobs.run_sql(spark, sf0001, statements, str(tmp_path)).collect()
+    exported = spark.read.csv(str(tmp_path / "query_01_output"), header=True, multiLine=True, escape='"')
+    assert exported.columns == ["id", "name"] and exported.count() == report[0]["row_count"] > 0
+    with pytest.raises(AnalysisException):
+        jobs.run_sql(spark, sf0001, statements[1:] * 2, str(tmp_path))
+
+
+def test_stored_quality_report_has_the_columns_of_the_query(spark, sf0001):
+    report = profiles.data_quality_profile(spark, sf0001)
+    stored = Workspace.for_source(spark, sf0001).load("data_quality_report")
+    assert stored.columns == report.columns == list(profiles.PROFILE_COLUMNS)
+    listed = [r["column_name"] for r in report.where("dataset = 'reviews'").collect()]
+    assert listed == ["listing_id", "id", "date", "reviewer_id", "reviewer_name", "comments"]
+
+
 def test_rank_tests_by_name(spark, sf0001):
     for test in (hypotheses.room_type_availability_test, hypotheses.weekend_availability_test):
         row = test(spark, sf0001).first()

@@ -32,7 +32,7 @@ def test_prices_beat_the_median_and_cover_every_listing(spark, sf001):
     assert errors["model_error"] < 0.85 * errors["median_price_error"]
     # The stored model scores listings without prices as it did then.
     unpriced = pricing.price_features(listings.withColumn("price_clean", F.lit(None).cast("double")))
-    again = pricing.estimated_prices(unpriced, PipelineModel.load(ws.model_path("price_model"))).toPandas()
+    again = pricing.estimated_prices(unpriced, PipelineModel.load(errors["model_path"])).toPandas()
     both = found.merge(again, on="id")
     assert np.allclose(both["predicted_price_x"], both["predicted_price_y"])
 
