@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staykit.streaming.snapshots import complete_versions
+from staykit.streaming.snapshots import complete_versions, write_version
 
 #: Values whose change opens a new row.
 TRACKED = ("host_id", "room_type", "price_clean", "minimum_nights", "availability_365")
@@ -42,12 +42,20 @@ def merged_history(history: DataFrame | None, snapshot: DataFrame, day: date) ->
 def merge_snapshot(spark: SparkSession, root: str, snapshot: DataFrame, day: date) -> DataFrame:
     """Merge a snapshot into the history stored at ``root``; snapshots come in
     order of date. Each date has its own version, written from the one before,
-    so merging the latest snapshot again changes nothing."""
+    so merging the latest snapshot again changes nothing. The changes up to
+    each snapshot are stored beside it, see ``stored_changes``."""
     version = int(day.strftime("%Y%m%d"))
-    earlier = [v for v in complete_versions(spark, root) if v < version]
-    history = spark.read.parquet(f"{root}/v={earlier[-1]}") if earlier else None
-    merged_history(history, snapshot, day).write.mode("overwrite").parquet(f"{root}/v={version}")
-    return spark.read.parquet(f"{root}/v={version}")
+    earlier = [folder for v, folder in complete_versions(spark, f"{root}/history").items() if v < version]
+    history = spark.read.parquet(earlier[-1]) if earlier else None
+    merged = spark.read.parquet(write_version(merged_history(history, snapshot, day), f"{root}/history", version))
+    write_version(changes_by_snapshot(merged), f"{root}/changes", version)
+    return merged
+
+
+def stored_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The report stored with the last merge: listings ``added``, ``changed``
+    and ``removed`` by snapshot date."""
+    return spark.read.parquet(list(complete_versions(spark, f"{root}/changes").values())[-1])
 
 
 def changes_by_snapshot(history: DataFrame) -> DataFrame:

@@ -132,6 +132,10 @@ def room_type_sentiment(listing_figures: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- vocabulary
 
+#: Up to so many frequent words are listed in the plan to leave out pairs of
+#: others early; beyond it all pairs are counted, with the same result.
+FREQUENT_WORDS = 10_000
+
 
 def document_tokens(stop_words: Sequence[str]) -> Column:
     """Words of two or more letters minus stop words, repeats kept, in order."""
@@ -140,24 +144,31 @@ def document_tokens(stop_words: Sequence[str]) -> Column:
     return F.filter(F.split(F.col("clean_comments"), " "), lambda t: (F.length(t) >= 2) & ~t.isin(*stops))
 
 
-def with_pairs(tokens: Column) -> Column:
-    """The tokens followed by each adjacent pair of them joined by a space.
-    ``tokens`` should be a column reference: it is read twice."""
+def adjacent_pairs(tokens: Column, words: Sequence[str] | None = None) -> Column:
+    """Each two adjacent tokens joined by a space; with ``words``, only pairs
+    of these. ``tokens`` should be a column reference: it is read twice."""
     rest = F.greatest(F.size(tokens) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(tokens, 1, rest), F.slice(tokens, 2, rest), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(tokens, pairs)
+
+    def joined(a: Column, b: Column) -> Column:
+        pair = F.concat(a, F.lit(" "), b)
+        return pair if words is None else F.when(a.isin(*words) & b.isin(*words), pair)
+
+    pairs = F.zip_with(F.slice(tokens, 1, rest), F.slice(tokens, 2, rest), joined)
+    return pairs if words is None else F.filter(pairs, lambda pair: pair.isNotNull())
 
 
 def document_terms(corpus: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """One ``terms`` array per document: unigrams, then bigrams."""
-    return corpus.select(document_tokens(stop_words).alias("tokens")).select(with_pairs(F.col("tokens")).alias("terms"))
+    return corpus.select(document_tokens(stop_words).alias("tokens")).select(
+        F.concat("tokens", adjacent_pairs(F.col("tokens"))).alias("terms")
+    )
 
 
-def term_statistics(corpus: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """(term, document_frequency, term_count) over the corpus. Each document
-    sorts its terms once; a term counts for the document frequency where it
-    differs from its sorted predecessor."""
-    sorted_terms = document_terms(corpus, stop_words).select(F.array_sort("terms").alias("t")).where(F.size("t") > 0)
+def term_statistics(documents: DataFrame) -> DataFrame:
+    """(term, document_frequency, term_count) over documents with an array
+    ``terms``. Each document sorts its terms once; a term counts for the
+    document frequency where it differs from its sorted predecessor."""
+    sorted_terms = documents.select(F.array_sort("terms").alias("t")).where(F.size("t") > 0)
     t = F.col("t")
     previous = F.concat(F.array(F.lit(None).cast("string")), F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))))
     marked = sorted_terms.select(
@@ -174,15 +185,24 @@ def term_statistics(corpus: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 def review_vocabulary(corpus: DataFrame, stop_words: Sequence[str] | None = None, min_df: int = 20,
                       max_df: float = 0.8, size: int = 50) -> DataFrame:
     """The ``size`` most frequent terms with min_df <= document frequency <=
-    max_df * N; ties by term."""
+    max_df * N; ties by term.
+
+    Words are counted first. A pair occurs no more often than its rarer word,
+    so only pairs of words that are as frequent as the last word of a
+    vocabulary of words alone can enter, and only they are counted."""
     stops = default_stop_words() if stop_words is None else list(stop_words)
-    n_docs = corpus.select(F.count(F.lit(1))).scalar()
-    stats = term_statistics(corpus, stops)
-    return (
-        stats.filter((F.col("document_frequency") >= min_df) & (F.col("document_frequency") <= n_docs * F.lit(max_df)))
-        .orderBy(F.col("term_count").desc(), F.col("term").asc())
-        .limit(size)
-    )
+    n_docs = corpus.count()
+    in_range = F.col("document_frequency").between(min_df, n_docs * F.lit(max_df))
+    by_count = F.col("term_count").desc(), F.col("term").asc()
+    tokens = corpus.select(document_tokens(stops).alias("terms"))
+    words = reliable_checkpoint(term_statistics(tokens))
+
+    n_best, last = words.where(in_range).orderBy(*by_count).limit(size).agg(F.count("*"), F.min("term_count")).first()
+    least = last if n_best == size else min_df
+    frequent = words.where((F.col("term_count") >= least) & (F.col("document_frequency") >= min_df)).select("term")
+    listed = [r["term"] for r in frequent.limit(FREQUENT_WORDS + 1).collect()]
+    pairs = tokens.select(adjacent_pairs(F.col("terms"), listed if len(listed) <= FREQUENT_WORDS else None).alias("terms"))
+    return words.unionByName(term_statistics(pairs)).where(in_range).orderBy(*by_count).limit(size)
 
 
 def top_review_terms(corpus: DataFrame, stop_words: Sequence[str] | None = None, k: int = 30, min_df: int = 20,

@@ -261,6 +261,28 @@ STAGES = (
 )
 
 
+#: What each stage leaves in the workspace: stored tables and exports.
+STAGE_OUTPUTS: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
+    "raw_ingest": (tuple(f"raw_{name}" for name in RAW_TABLES), ()),
+    "data_quality_profile": (("data_quality_report",), ()),
+    "clean_stage": (tuple(f"clean_{name}" for name in RAW_TABLES), ()),
+    "listing_master_build": (("listing_master",), ()),
+    "warehouse_build": (tuple(f"wh_{name}" for name in WAREHOUSE_TABLES), ()),
+    "sql_analysis_run": ((), tuple(f"query_{number:02d}_output" for number in range(1, len(QUESTIONS) + 1))),
+    "hypothesis_tests": (("statistical_tests_summary",), ()),
+    "listing_segmentation": (("listing_segments", "segment_centroids"), ()),
+    "segment_labelling": (("listing_segments_labelled", "segment_profiles_labelled"), ()),
+    "review_text_analysis": (("review_corpus", "review_sentiment", "listing_sentiment"), ("top_review_terms",)),
+    "market_headlines": (("market_headlines",), ()),
+}
+
+
+def outputs_complete(ws: Workspace, stage: str) -> bool:
+    """Whether everything the stage stores is still there."""
+    tables, exports = STAGE_OUTPUTS.get(stage, ((), ()))
+    return all(ws.exists(name) for name in tables) and all(ws.exported(name) for name in exports)
+
+
 def _stage_runner(spark: SparkSession, source_dir: str, ws: Workspace) -> dict[str, Callable[[], object]]:
     from staykit.operators import review_text, segmentation
     from staykit.plans import profiles
@@ -311,12 +333,13 @@ def _stage_runner(spark: SparkSession, source_dir: str, ws: Workspace) -> dict[s
     }
 
 
-def refresh(spark: SparkSession, source_dir: str, resume: bool = True, stages: dict[str, Callable] | None = None) -> DataFrame:
+def refresh(spark: SparkSession, source_dir: str, resume: bool = True, stages: dict[str, Callable] | None = None,
+            complete: Callable[[Workspace, str], bool] = outputs_complete) -> DataFrame:
     """Run every stage in order and stop at the first failure. Progress is
     stored after each stage, with the reason of a failure; with ``resume`` a
     run that follows a stop skips the stages that completed and starts at the
-    first failed or unfinished one, unless the source files have changed
-    since. After a complete run the next run starts from the beginning."""
+    first one that failed, didn't finish or whose outputs are no longer
+    ``complete``, unless the source files have changed since. After a complete run the next run starts from the beginning."""
     ws = Workspace.for_source(spark, source_dir)
     runners = stages or _stage_runner(spark, source_dir, ws)
     done: set[str] = set()
@@ -329,7 +352,7 @@ def refresh(spark: SparkSession, source_dir: str, resume: bool = True, stages: d
         }
         if not all(previous.get(s) == "succeeded" for s in STAGES):
             for s in STAGES:
-                if previous.get(s) != "succeeded":
+                if previous.get(s) != "succeeded" or not complete(ws, s):
                     break
                 done.add(s)
     status = {s: ("succeeded" if s in done else "not run") for s in STAGES}

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staykit.operators import guests, market, nearby, warehouse
+from staykit.operators import amenities, guests, market, nearby, warehouse
 from staykit.plans import inputs
-from staykit.plans.inputs import MASTER_SQL_CTES, sql_currency, sql_half_away, sql_lenient_flag, sql_strip
+from staykit.plans.inputs import MASTER_SQL_CTES, sql_currency, sql_half_away, sql_lenient_flag, sql_strip, sql_title
 
 
 def market_supply_cube(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -14,6 +14,11 @@ def market_supply_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return market.supply_cube(inputs.listing_master(spark, source_dir))
 
 
+def amenity_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which amenities go with higher prices, by room type."""
+    return amenities.amenity_prices(inputs.raw(spark, source_dir, "listings"))
+
+
 def nearby_comparables(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each listing's price compares with its kind within 500 m."""
     return nearby.nearby_comparables(inputs.raw(spark, source_dir, "listings"))
@@ -219,6 +224,24 @@ SELECT neighbourhood_cleansed, room_type, host_is_superhost, grouping(neighbourh
 FROM (SELECT * REPLACE ({sql_lenient_flag('host_is_superhost')} AS host_is_superhost) FROM listing_master)
 GROUP BY CUBE (neighbourhood_cleansed, room_type, host_is_superhost)"""
 
+AMENITY_PRICES_REFERENCE_SQL = f"""
+WITH readable AS MATERIALIZED (
+  SELECT id, {sql_title('room_type')} AS room_type, {sql_currency('price')} AS p, amenities::JSON AS names
+  FROM listings WHERE json_valid(amenities)
+), lists AS (
+  SELECT id, room_type, CASE WHEN p > 0 THEN p END AS price, list_distinct(from_json(names, '["VARCHAR"]')) AS names
+  FROM readable
+  WHERE json_type(names) = 'ARRAY' AND len(list_filter(json_type(names, '$[*]'), lambda t: t <> 'VARCHAR')) = 0
+), offered AS (SELECT DISTINCT room_type, unnest(names) AS amenity FROM lists)
+SELECT o.room_type, o.amenity,
+  count(*) FILTER (list_contains(l.names, o.amenity)) AS listings_with,
+  count(*) FILTER (NOT list_contains(l.names, o.amenity)) AS listings_without,
+  median(l.price) FILTER (list_contains(l.names, o.amenity)) AS median_price_with,
+  median(l.price) FILTER (NOT list_contains(l.names, o.amenity)) AS median_price_without
+FROM offered o JOIN lists l ON l.room_type IS NOT DISTINCT FROM o.room_type
+GROUP BY ALL
+"""
+
 NEARBY_COMPARABLES_REFERENCE_SQL = f"""
 WITH place AS (
   SELECT id, lower({sql_strip('room_type')}) AS kind, radians(latitude) AS lat, radians(longitude) AS lon,

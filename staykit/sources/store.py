@@ -1,8 +1,11 @@
 """Stored tables and exports.
 
 Every job stores its outputs under one workspace folder: Parquet tables under
-``tables/`` and headed CSV exports under ``exports/``. Writes replace the
-earlier output of the same name, never append, so reruns are idempotent.
+``tables/`` and headed CSV exports under ``exports/``. Each write of a name goes
+to a new numbered folder ``run=<n>``, and readers take the newest that is
+complete. So a rerun replaces the earlier output without deleting it, a failed
+write leaves the earlier one in use, and a table may be read while it is
+replaced. Old runs stay until whoever owns the workspace cleans it.
 
 The workspace is taken from the session: ``staykit.workspace`` if set, else a
 ``staykit`` folder under ``spark.checkpoint.dir`` (the shared folder a cluster
@@ -17,7 +20,6 @@ import re
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,34 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value
 
 
+def numbered_folders(spark: SparkSession, root: str, label: str) -> dict[int, bool]:
+    """The numbers of the folders ``<label>=<number>`` in ``root``, ascending,
+    and whether a write ended there."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    found = {}
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(f"{label}="):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            found[int(name[len(label) + 1 :])] = fs.exists(marker)
+    return dict(sorted(found.items()))
+
+
+def next_folder(spark: SparkSession, root: str, label: str = "run") -> str:
+    """A numbered folder in ``root`` that doesn't exist yet."""
+    return f"{root}/{label}={max(numbered_folders(spark, root, label), default=-1) + 1}"
+
+
+def newest_folder(spark: SparkSession, root: str, label: str = "run") -> str | None:
+    """The last numbered folder in ``root`` that was written to its end."""
+    complete = [number for number, ended in numbered_folders(spark, root, label).items() if ended]
+    return f"{root}/{label}={complete[-1]}" if complete else None
+
+
 class Workspace:
     """A folder of stored tables and exports for one source folder."""
 
@@ -71,22 +101,24 @@ class Workspace:
         return f"{self.root}/state/{name}"
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as table ``name``, replacing the earlier one, and
+        """Write ``df`` as table ``name``, in place of the earlier one, and
         return the stored table read back (lineage starts at the files)."""
-        df.write.mode("overwrite").parquet(self.table_path(name))
-        return self.load(name)
+        folder = next_folder(self.spark, self.table_path(name))
+        df.write.parquet(folder)
+        return self.spark.read.parquet(folder)
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        """The newest complete table ``name``."""
+        folder = newest_folder(self.spark, self.table_path(name))
+        if folder is None:
+            raise FileNotFoundError(f"no stored table {name!r} in {self.root}")
+        return self.spark.read.parquet(folder)
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.table_path(name)).schema
-            return True
-        except AnalysisException as absent:
-            if absent.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return False
-            raise
+        return newest_folder(self.spark, self.table_path(name)) is not None
+
+    def exported(self, name: str) -> bool:
+        return newest_folder(self.spark, self.export_path(name)) is not None
 
     def export_csv(self, df: DataFrame, name: str, single_file: bool = False, folder: str | None = None) -> int:
         """Export a headed CSV (NULL as an empty field) and return its row
@@ -98,14 +130,13 @@ class Workspace:
         counted = df.observe(written, F.count(F.lit(1)).alias("n"))
         out = counted.coalesce(1) if single_file else counted
         (
-            out.write.mode("error" if folder else "overwrite")
-            .option("header", True)
+            out.write.option("header", True)
             .option("escape", '"')
             .option("nullValue", "")
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .csv(folder or self.export_path(name))
+            .csv(folder or next_folder(self.spark, self.export_path(name)))
         )
         return written.get.get("n", 0)
 

@@ -1,10 +1,10 @@
 """Keyed tables upserted one micro-batch at a time.
 
-A table is a folder of versions ``v=<batch id>``, each written whole with a
-``_SUCCESS`` marker. A version holds only the rows that its batch added or
+A table is a folder of versions ``v=<batch id>``, each with one folder per
+attempt to write it; the newest complete attempt counts. A version holds only the rows that its batch added or
 changed, so a batch writes in proportion to itself; every ``WHOLE_EVERY``-th
 version holds the whole table, so a read opens a bounded number of versions.
-A replayed batch rewrites its own version from the ones before it. Versions
+A replayed batch writes its own version anew from the ones before it. Versions
 before the last whole one are no longer read; they stay until the workspace is
 cleaned.
 """
@@ -16,22 +16,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staykit.sources.store import newest_folder, next_folder, numbered_folders
+
 WHOLE_EVERY = 50
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of each version that was written to its end, ascending."""
+    attempts = {v: newest_folder(spark, f"{root}/v={v}", "attempt") for v in numbered_folders(spark, root, "v")}
+    return {v: folder for v, folder in attempts.items() if folder}
+
+
+def write_version(rows: DataFrame, root: str, version: int) -> str:
+    """Write ``rows`` as the newest attempt at a version; returns its folder."""
+    folder = next_folder(rows.sparkSession, f"{root}/v={version}", "attempt")
+    rows.write.parquet(folder)
+    return folder
 
 
 def newest_rows(rows: DataFrame, keys: Sequence[str], version: str = "v") -> DataFrame:
@@ -46,11 +46,11 @@ def latest(spark: SparkSession, root: str, keys: Sequence[str] = (), below: int
     """The table as its versions (those ``below`` a batch id) leave it; None
     before the first. With ``keys``, rows of later versions replace earlier
     ones; a table that only grows is read without."""
-    versions = [v for v in complete_versions(spark, root) if below is None or v < below]
+    versions = {v: folder for v, folder in complete_versions(spark, root).items() if below is None or v < below}
     if not versions:
         return None
-    start = max((v for v in versions if v % WHOLE_EVERY == 0), default=versions[0])
-    rows = spark.read.option("basePath", root).parquet(*[f"{root}/v={v}" for v in versions if v >= start])
+    start = max((v for v in versions if v % WHOLE_EVERY == 0), default=min(versions))
+    rows = spark.read.option("basePath", root).parquet(*[folder for v, folder in versions.items() if v >= start]).drop("attempt")
     return newest_rows(rows, keys) if keys else rows.drop("v")
 
 
@@ -63,7 +63,7 @@ def upsert_batch(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], N
         if stored is not None:
             both = stored.withColumn("v", F.lit(0)).unionByName(batch.withColumn("v", F.lit(1)))
             batch = newest_rows(both, keys)
-        batch.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        write_version(batch, root, batch_id)
 
     return apply
 
@@ -79,6 +79,6 @@ def insert_batch(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], N
             rows = rows.join(stored.select(*keys), list(keys), "left_anti").select(*batch.columns)
             if batch_id % WHOLE_EVERY == 0:
                 rows = stored.unionByName(rows)
-        rows.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        write_version(rows, root, batch_id)
 
     return apply

@@ -41,7 +41,7 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
     return typed_csv(csv_options(reader).schema(header).csv(arrivals), RAW_SCHEMAS[name])
 
 
-def _run(query_builder, checkpoint: str, foreach=None, sink_path: str | None = None, output_mode: str = "update"):
+def run_stream(query_builder, checkpoint: str, foreach=None, sink_path: str | None = None, output_mode: str = "update"):
     writer = query_builder.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if foreach is not None:
         writer = writer.foreachBatch(foreach)
@@ -81,7 +81,7 @@ def review_stream_listing_summary(spark: SparkSession, source_dir: str, max_file
     ws = Workspace.for_source(spark, source_dir)
     root = ws.table_path("stream_review_summary")
     state = review_listing_state(stream_table(spark, source_dir, "reviews", max_files_per_trigger))
-    _run(state, ws.state_path("stream_review_summary"), foreach=upsert_batch(root, ["listing_id"]))
+    run_stream(state, ws.state_path("stream_review_summary"), foreach=upsert_batch(root, ["listing_id"]))
     current = latest(spark, root, ["listing_id"])
     if current is None:
         return spark.createDataFrame([], finish_review_summary(state).schema)
@@ -94,7 +94,7 @@ def review_stream_sentiment(spark: SparkSession, source_dir: str, max_files_per_
     sink = ws.table_path("stream_review_sentiment")
     stream = stream_table(spark, source_dir, "reviews", max_files_per_trigger)
     scored = review_text.review_sentiment(review_text.review_corpus(stream))
-    _run(scored, ws.state_path("stream_review_sentiment"), sink_path=sink, output_mode="append")
+    run_stream(scored, ws.state_path("stream_review_sentiment"), sink_path=sink, output_mode="append")
     return spark.read.schema(scored.schema).parquet(sink)
 
 
@@ -113,7 +113,7 @@ def calendar_stream_monthly_availability(spark: SparkSession, source_dir: str, m
     ws = Workspace.for_source(spark, source_dir)
     root = ws.table_path("stream_monthly_availability")
     state = calendar_month_state(stream_table(spark, source_dir, "calendar", max_files_per_trigger))
-    _run(state, ws.state_path("stream_monthly_availability"), foreach=upsert_batch(root, ["month"]))
+    run_stream(state, ws.state_path("stream_monthly_availability"), foreach=upsert_batch(root, ["month"]))
     current = latest(spark, root, ["month"])
     if current is None:
         current = spark.createDataFrame([], state.schema)
@@ -140,7 +140,7 @@ def calendar_stream_occupancy(spark: SparkSession, source_dir: str, max_files_pe
     ws = Workspace.for_source(spark, source_dir)
     root = ws.table_path("stream_calendar_occupancy")
     state = calendar_listing_state(stream_table(spark, source_dir, "calendar", max_files_per_trigger))
-    _run(state, ws.state_path("stream_calendar_occupancy"), foreach=upsert_batch(root, ["listing_id"]))
+    run_stream(state, ws.state_path("stream_calendar_occupancy"), foreach=upsert_batch(root, ["listing_id"]))
     current = latest(spark, root, ["listing_id"])
     if current is None:
         current = spark.createDataFrame([], state.schema)
@@ -169,7 +169,7 @@ def reviews_incremental_merge(spark: SparkSession, source_dir: str, max_files_pe
     ws = Workspace.for_source(spark, source_dir)
     root = ws.table_path("merged_reviews")
     rows = merge_review_batches(stream_table(spark, source_dir, "reviews", max_files_per_trigger))
-    _run(
+    run_stream(
         rows,
         ws.state_path("merged_reviews"),
         foreach=insert_batch(root, ["review_id"]),
@@ -210,6 +210,6 @@ def delivery_ingest(spark: SparkSession, source_dir: str, max_files_per_trigger:
     for name in RAW_TABLES:
         stream = stream_table(spark, source_dir, name, max_files_per_trigger)
         sink = ws.table_path(f"delivered_{name}")
-        _run(stream, ws.state_path(f"delivered_{name}"), sink_path=sink, output_mode="append")
+        run_stream(stream, ws.state_path(f"delivered_{name}"), sink_path=sink, output_mode="append")
         totals.append(control_totals(name, spark.read.schema(stream.schema).parquet(sink)))
     return reduce(DataFrame.unionByName, totals)

@@ -16,6 +16,7 @@ CASES = [
     ("closed_stretch_revenue", master.closed_stretch_revenue, master.CLOSED_STRETCH_REVENUE_REFERENCE_SQL),
     ("forward_availability", master.forward_availability, master.FORWARD_AVAILABILITY_REFERENCE_SQL),
     ("market_supply_cube", market.market_supply_cube, market.MARKET_SUPPLY_CUBE_REFERENCE_SQL),
+    ("amenity_prices", market.amenity_prices, market.AMENITY_PRICES_REFERENCE_SQL),
     ("nearby_comparables", market.nearby_comparables, market.NEARBY_COMPARABLES_REFERENCE_SQL),
     ("co_visited_listings", market.co_visited_listings, market.CO_VISITED_LISTINGS_REFERENCE_SQL),
     ("review_summary", master.review_summary, master.REVIEW_SUMMARY_REFERENCE_SQL),
@@ -58,6 +59,6 @@ def test_matches_reference_sql(spark, sf001, name, query, sql):
     assert_same(query(spark, sf001), sql, sf001, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name,query,sql", CASES[:26], ids=[c[0] for c in CASES[:26]])
+@pytest.mark.parametrize("name,query,sql", CASES[:27], ids=[c[0] for c in CASES[:27]])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, query, sql):
     assert_same(query(spark, odd_dir), sql, odd_dir, ordered=False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from staykit.operators.history import changes_by_snapshot, merge_snapshot
+from staykit.operators.history import merge_snapshot, stored_changes
 
 JANUARY, FEBRUARY, MARCH = date(2026, 1, 14), date(2026, 2, 14), date(2026, 3, 14)
 SCHEMA = "id bigint, host_id bigint, room_type string, price_clean double, minimum_nights bigint, availability_365 bigint, name string"
@@ -31,5 +31,5 @@ def test_history_of_kept_changed_removed_and_returning_listings(spark, tmp_path)
     ]
     assert stored() == expected
     assert stored() == expected
-    changes = changes_by_snapshot(merge_snapshot(spark, root, last, MARCH)).collect()
+    changes = stored_changes(spark, root).collect()
     assert {tuple(r) for r in changes} == {(JANUARY, 3, 0, 0), (FEBRUARY, 0, 0, 1), (MARCH, 2, 1, 0)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from staykit.plans import jobs, profiles
 from staykit.sources.raw import read_table
+from staykit.sources.store import Workspace
 
 
 def test_ingest_report_and_rerun(spark, sf0001):
@@ -40,16 +41,39 @@ def test_refresh_stops_at_failure_and_resumes(spark, sf0001):
                 raise RuntimeError("made-up failure for the test")
         return run
 
+    lost: set[str] = set()
+
+    def there(_, stage):
+        return stage not in lost
+
     failing = {s: make(s, fail=(s == "warehouse_build")) for s in jobs.STAGES}
-    first = {r["stage"]: r["status"] for r in jobs.refresh(spark, sf0001 + "/", stages=failing).collect()}
+    first = {r["stage"]: r["status"] for r in jobs.refresh(spark, sf0001, stages=failing, complete=there).collect()}
     assert first["listing_master_build"] == "succeeded"
     assert first["warehouse_build"] == "failed"
     assert first["market_headlines"] == "not run"
     calls.clear()
     working = {s: make(s) for s in jobs.STAGES}
-    second = {r["stage"]: r["status"] for r in jobs.refresh(spark, sf0001 + "/", stages=working).collect()}
+    second = {r["stage"]: r["status"] for r in jobs.refresh(spark, sf0001, stages=working, complete=there).collect()}
     assert calls[0] == "warehouse_build" and "raw_ingest" not in calls
     assert set(second.values()) == {"succeeded"}
+    jobs.refresh(spark, sf0001, stages=failing, complete=there).collect()
+    calls.clear()
+    lost.add("clean_stage")
+    jobs.refresh(spark, sf0001, stages=working, complete=there).collect()
+    assert calls[0] == "clean_stage"
+
+
+def test_outputs_are_replaced_without_deleting_and_missed_when_gone(spark, tmp_path):
+    ws = Workspace(spark, str(tmp_path))
+    assert not jobs.outputs_complete(ws, "market_headlines") and jobs.outputs_complete(ws, "eda_run")
+    first = ws.store(spark.range(3), "market_headlines")
+    assert ws.store(first.where("id > 0"), "market_headlines").count() == 2
+    (tmp_path / "tables" / "market_headlines" / "run=2").mkdir()  # a write that never ended
+    assert ws.load("market_headlines").count() == 2 and first.count() == 3
+    assert ws.store(spark.range(1), "market_headlines").count() == ws.load("market_headlines").count() == 1
+    assert jobs.outputs_complete(ws, "market_headlines")
+    assert ws.export_csv(spark.range(4), "totals") == 4 and ws.exported("totals") and not ws.exported("others")
+    assert spark.read.option("header", True).csv(f"{ws.export_path('totals')}/run=0").count() == 4
 
 
 def test_profile_counts_and_samples(spark, odd_dir):
