@@ -23,7 +23,7 @@ def review_topics(spark: SparkSession, source_dir: str) -> DataFrame:
         return ws.store(spark.createDataFrame([], "topic int, word string, weight double"), "review_topics")
     model, counted = topics.fit_topics(words, vocabulary)
     path = ws.new_model_path("review_topics")
-    model.save(path)
+    model.save(spark, path)
     ws.store(spark.createDataFrame([(path,)], "model_path string"), "review_topic_model")
     ws.store(topics.topic_mixes(counted, model), "review_topic_mixes")
     return ws.store(topics.topic_words(words, model, vocabulary), "review_topics")

@@ -66,6 +66,24 @@ def test_planted_topics_are_recovered(spark):
     assert all(max(r["topic_shares"]) > 0.8 for r in mixes if r["review_id"] is not None and r["review_id"] < 600)
 
 
+def test_fitting_topics_takes_as_many_jobs_for_more_reviews(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(topics, "GUESS_REVIEWS", 100)
+
+    def jobs(copies: int) -> int:
+        rows = [(1, i, ["red", "green"] if i % 2 else ["salt", "sugar"]) for i in range(100 * copies)]
+        words = spark.createDataFrame(rows, "listing_id bigint, review_id bigint, words array<string>")
+        spark.sparkContext.setJobGroup(f"topics of {copies}", "")
+        model, _ = topics.fit_topics(words, ["green", "red", "salt", "sugar"], 2)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        model.save(spark, f"{tmp_path}/{copies}")
+        again = topics.TopicModel.load(spark, f"{tmp_path}/{copies}")
+        assert again.vocabulary == model.vocabulary and np.allclose(again.weights, model.weights)
+        assert np.allclose(sorted(model.weights[0]), [0, 0.5], atol=0.01)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"topics of {copies}"))
+
+    assert jobs(200) == jobs(1)
+
+
 def test_topics_explain_reviews_better_than_word_frequencies(spark, sf001):
     weights = topic_plans.review_topics(spark, sf001).toPandas().pivot(index="topic", columns="word", values="weight")
     assert len(weights) == 8 and np.allclose(weights.sum(axis=1), 1, atol=1e-6) and (weights.max() > 0).all()
