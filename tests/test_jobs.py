@@ -3,6 +3,7 @@ rerun, and resume after a failed stage."""
 
 from __future__ import annotations
 
+from staykit.operators import enrichment
 from staykit.plans import jobs, profiles
 from staykit.sources.raw import read_table
 from staykit.sources.store import Workspace
@@ -102,3 +103,16 @@ def test_profiles_of_an_empty_table_list_every_column(spark):
     for rows in (exact, approx):
         assert [r["column_name"] for r in sorted(rows, key=lambda r: r["pos"])] == ["a", "b"]
         assert all(r["row_count"] == 0 and r["null_count"] == 0 and r["null_percentage"] == 0.0 for r in rows)
+
+
+def test_warehouse_master_reads_the_stored_clean_tables(spark, sf0001, monkeypatch):
+    read, build = [], enrichment.listing_master
+
+    def watched(listings, calendar, reviews, materialize=False):
+        read.extend(calendar.inputFiles() + reviews.inputFiles())
+        return build(listings, calendar, reviews, materialize)
+
+    monkeypatch.setattr(enrichment, "listing_master", watched)
+    jobs.warehouse_build(spark, sf0001)
+    stored = Workspace.for_source(spark, sf0001).root
+    assert read and all(f"{stored}/tables/wh_clean_" in path for path in read)
