@@ -28,22 +28,26 @@ def closed_stretch_revenue(calendar: DataFrame) -> DataFrame:
     ``last_open_price``, the lowest price stated for the latest open night
     before it (``price_date``), however far back; NULL if there is none.
 
-    Stretches and the prices of open nights are put in one order per listing, at
-    most two rows a date, and each stretch takes the last price before it."""
-    stretches = closed_night_stretches(calendar).withColumn("offer", F.lit(None).cast("struct<date: date, price: double>"))
-    offers = (
-        calendar.where(F.col("date").isNotNull() & F.col("available_bool") & F.col("price_clean").isNotNull())
-        .groupBy("listing_id", "date").agg(F.min("price_clean").alias("price"))
-        .select("listing_id", F.col("date").alias("first_night"), F.struct("date", "price").alias("offer"))
+    Each night is one row with the lowest price at which it was open. Rows are
+    dealt by listing and date before they are grouped: few of them share both, so
+    grouping them where they are read would take memory and save nothing."""
+    usable = calendar.where(F.col("date").isNotNull() & F.col("available_bool").isNotNull())
+    stated = F.when(F.col("available_bool"), F.col("price_clean")).alias("price")
+    nights = usable.select("listing_id", "date", "available_bool", stated).repartition("listing_id", "date").groupBy("listing_id", "date").agg(
+        F.bool_or("available_bool").alias("open"), F.min("price").alias("price")
     )
-    events = stretches.drop("last_night").unionByName(offers, allowMissingColumns=True)
-    before = Window.partitionBy("listing_id").orderBy("first_night", F.col("offer").isNotNull())
-    latest = F.last("offer", ignorenulls=True).over(before)
-    priced = events.withColumn("latest", latest).where("nights IS NOT NULL")
-    return priced.select(
-        "listing_id", "first_night", "nights", F.col("latest.date").alias("price_date"),
-        F.col("latest.price").alias("last_open_price"), (F.col("nights") * F.col("latest.price")).alias("estimated_revenue"),
+    until = Window.partitionBy("listing_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offer = F.when(F.col("price").isNotNull(), F.struct("date", "price"))
+    # No closed night has an offer, so all nights of a stretch have the same latest one.
+    closed = nights.select(
+        "listing_id", "date", "open", F.last(offer, ignorenulls=True).over(until).alias("latest"),
+        F.date_sub("date", F.count_if(~F.col("open")).over(until).cast("int")).alias("run"),
+    ).where(~F.col("open"))
+    stretches = closed.groupBy("listing_id", "run").agg(
+        F.min("date").alias("first_night"), F.count("*").alias("nights"),
+        F.min("latest.date").alias("price_date"), F.min("latest.price").alias("last_open_price"),
     )
+    return stretches.drop("run").withColumn("estimated_revenue", F.col("nights") * F.col("last_open_price"))
 
 
 def forward_availability(calendar: DataFrame, days: int = 30) -> DataFrame:
