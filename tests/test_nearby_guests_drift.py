@@ -6,6 +6,7 @@ import random
 from datetime import date
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,21 @@ def test_comparables_across_cells_poles_and_the_date_line(spark, monkeypatch):
     assert (found[40]["comparable_count"], found[40]["median_price"]) == (1, None)
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.3, 1.0, 4.0])
+def test_prices_nearby_equal_brute_force_in_a_crowd(spread):
+    rng = np.random.default_rng(7)
+    places = rng.normal(0, spread, (900, 3)).round(1)
+    prices = np.sort(np.where(rng.random(900) < 0.3, np.nan, rng.integers(20, 60, 900)))
+    own = rng.permutation(900)[:700]
+    count, median = nearby.nearby_prices(places[own], own, places, prices, 1.05)
+    near = ((places[own, None] - places) ** 2).sum(axis=2) <= 1.05**2
+    near[np.arange(700), own] = False
+    assert count.tolist() == near.sum(axis=1).tolist()
+    for found, row in zip(median, near):
+        priced = prices[row][~np.isnan(prices[row])]
+        assert found == np.median(priced) if len(priced) else np.isnan(found)
+
+
 @pytest.mark.parametrize("busy", [2, 6, 1000])
 def test_shared_guests_equal_brute_force_with_busy_guests(spark, busy):
     rng = random.Random(4)
