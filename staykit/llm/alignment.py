@@ -1,8 +1,8 @@
 """Alignment of two tokenizers over the same texts.
 
-Both tokenizers cut a text's bytes into tokens. As sparse matrices of tokens by
-bytes, in compressed rows, the product of one with the other's transpose links
-the tokens that share bytes. Offsets at which tokens of both end cut the text
+Both tokenizers cut a text's bytes into tokens, and all their cuts together into
+stretches. As sparse matrices of tokens by stretches, in compressed rows, the
+product of one with the other's transpose links the tokens that share bytes. Offsets at which tokens of both end cut the text
 into groups; the product of tokens by groups links the tokens of a group.
 Links are counted over the whole corpus, which tells how two vocabularies map
 onto each other.
@@ -31,6 +31,8 @@ from staykit.sources.store import reliable_checkpoint
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 SPACE = "▁"
+#: Stands after the ids of a piece of text that a tokenizer changes.
+CHANGED = -1
 #: Up to so many distinct pairs of ids, their counts (17 bytes a pair) are
 #: broadcast; beyond it they are joined.
 BROADCAST_PAIRS = 3_000_000
@@ -58,11 +60,6 @@ def product(a: Rows, b: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return cells[fresh] // width, cells[fresh] % width, np.diff(fresh, append=len(cells))
 
 
-def by_offset(ends: np.ndarray) -> Rows:
-    """Tokens by bytes, for tokens that follow each other and end there."""
-    return Rows(np.concatenate(([0], ends)), np.arange(ends[-1] if len(ends) else 0))
-
-
 def one_each(columns: np.ndarray) -> Rows:
     """Rows with a single entry."""
     return Rows(np.arange(len(columns) + 1), columns)
@@ -70,8 +67,9 @@ def one_each(columns: np.ndarray) -> Rows:
 
 def overlap_links(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the tokens of both sides that share bytes."""
-    b_of_byte = np.repeat(np.arange(len(ends_b)), np.diff(ends_b, prepend=0))
-    return product(by_offset(ends_a), one_each(b_of_byte))[:2]
+    stretches = np.union1d(ends_a, ends_b)
+    by_stretch = Rows(np.concatenate(([0], np.searchsorted(stretches, ends_a) + 1)), np.arange(len(stretches)))
+    return product(by_stretch, one_each(np.searchsorted(ends_b, stretches)))[:2]
 
 
 def groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +84,12 @@ def group_links(group_a: np.ndarray, group_b: np.ndarray) -> tuple[np.ndarray, n
     return product(one_each(group_a), Rows(members, np.arange(len(group_b))))[:2]
 
 
+def packed(ids: list[int], table: list[bytes], piece: str) -> bytes:
+    """The ids of a piece of text, and ``CHANGED`` if their bytes are not its own."""
+    same = b"".join(map(table.__getitem__, ids)) == piece.encode()
+    return np.array(ids if same else [*ids, CHANGED], dtype="<i4").tobytes()
+
+
 class Tokenizers:
     """Both tokenizers with their tokens' bytes. Each is called once for every
     distinct piece of text that none of its tokens can cross."""
@@ -110,24 +114,33 @@ class Tokenizers:
         self.ids_a, self.ids_b = Memo(self._byte_ids), Memo(self._piece_ids)
         self.lengths_a, self.lengths_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
 
-    def _byte_ids(self, piece: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(as_characters(piece.encode()))]
+    def _byte_ids(self, piece: str) -> bytes:
+        return packed([t.id for t in self.model.tokenize(as_characters(piece.encode()))], self.bytes_a, piece)
 
-    def _piece_ids(self, piece: str) -> list[int]:
+    def _piece_ids(self, piece: str) -> bytes:
         # The library adds a space before a text, but not to an empty one.
-        return self.sentences.encode(piece[1:], num_threads=1) if len(piece) > 1 else [self.sentences.piece_to_id(SPACE)]
+        ids = self.sentences.encode(piece[1:], num_threads=1) if len(piece) > 1 else [self.sentences.piece_to_id(SPACE)]
+        return packed(ids, self.bytes_b, piece)
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both for a space and ``text``; none if the tokens' bytes are
         not exactly the text's."""
         spaced = " " + text
         cut = (self.latin_pieces if is_latin(text) else self.pieces).findall(spaced)
-        a = [i for piece in cut for i in self.ids_a[piece]]
         words = re.findall(" +[^ ]*", spaced) if self.by_word else [spaced]
-        b = [i for word in words for i in self.ids_b[word]]
         data = spaced.encode()
-        whole = text and b"".join(map(self.bytes_a.__getitem__, a)) == data == b"".join(map(self.bytes_b.__getitem__, b))
-        return (a, b) if whole else ([], [])
+        found = []
+        for ids_of, pieces, lengths, table in (
+            (self.ids_a, cut, self.lengths_a, self.bytes_a), (self.ids_b, words, self.lengths_b, self.bytes_b),
+        ):
+            ids = np.frombuffer(b"".join(map(ids_of.__getitem__, pieces)), "<i4").astype(np.int64)
+            kept = ids[ids != CHANGED]
+            # Unchanged pieces are the whole text if they are as long.
+            same = lengths[ids].sum() == len(data) if len(kept) == len(ids) else b"".join(map(table.__getitem__, kept.tolist())) == data
+            if not text or not same:
+                return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+            found.append(kept)
+        return found[0], found[1]
 
 
 @lru_cache(maxsize=1)
@@ -182,17 +195,16 @@ ALIGNED = ["n_a", "n_b", "n_groups", "n_group_links", "linked", "times", "groups
 
 
 def align_text(both: Tokenizers, text: str) -> tuple:
-    a, b = both.encode(text)
-    if not a:
+    ids_a, ids_b = both.encode(text)
+    if not len(ids_a):
         return 0, 0, 0, 0, b"", b"", ""
-    ids_a, ids_b = np.array(a), np.array(b)
     ends_a, ends_b = np.cumsum(both.lengths_a[ids_a]), np.cumsum(both.lengths_b[ids_b])
     at_a, at_b = overlap_links(ends_a, ends_b)
     pairs, times = np.unique(ids_a[at_a] << 32 | ids_b[at_b], return_counts=True)
     group_a, group_b = groups(ends_a, ends_b)
     in_group = int(np.bincount(group_a) @ np.bincount(group_b))
     digest = hashlib.sha256(written_groups(ids_a, ids_b, group_a, group_b).encode()).hexdigest()
-    return len(a), len(b), int(group_a[-1]) + 1, in_group, pairs.astype("<i8").tobytes(), times.astype("<u4").tobytes(), digest
+    return len(ids_a), len(ids_b), int(group_a[-1]) + 1, in_group, pairs.astype("<i8").tobytes(), times.astype("<u4").tobytes(), digest
 
 
 def listed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -181,3 +181,9 @@ def test_empty_tables_and_very_long_rows(spark, tokenizer_files):
     rows = pages(spark, [(1, "http://a.x", deep), (1, "http://a.x", deep)]).withColumn("host", F.lit("x")).withColumn("rules", F.lit("x"))
     assert [r["n_chars"] > 20_000 for r in webpages.extract(rows).collect()] == [True, True]
     assert webpages.extract(rows.limit(0)).count() == 0
+
+
+def test_links_cost_tokens_not_bytes():
+    far = 10**12
+    at_a, at_b = alignment.overlap_links(np.array([3, far, far + 4]), np.array([far - 1, far, far + 4]))
+    assert list(zip(at_a.tolist(), at_b.tolist())) == [(0, 0), (1, 0), (1, 1), (2, 2)]
