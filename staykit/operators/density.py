@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,11 @@ from staykit.sources.store import reliable_checkpoint
 #: Rows of a grid square that are held against others in one task.
 SQUARE_PART = 2_000
 SQUARE = ("kind", "x", "y", "z")
-
-
-def distance(a: str, b: str) -> Column:
-    squares = F.zip_with(a, b, lambda p, q: (p - q) * (p - q))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+#: Grids of small cells, each moved by other parts of a cell. Points near each
+#: other share a cell in one of them the more often the more grids there are.
+GRIDS = 7
+#: Rows whose distances to a part are computed at once.
+ROWS_AT_ONCE = 64
 
 
 def around(rows: DataFrame) -> DataFrame:
@@ -27,15 +29,53 @@ def around(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def near_pairs(asked: DataFrame, others: DataFrame, radius: float) -> DataFrame:
-    """Rows of ``asked`` beside each of ``others`` (its columns named
-    ``near_...``) within ``radius``. Crowded squares are split over tasks."""
-    sizes = others.groupBy(*SQUARE).agg(F.ceil(F.count("*") / SQUARE_PART).alias("parts"))
-    part = F.pmod(F.xxhash64("features"), F.col("parts")).alias("part")
-    named = [F.col(c).alias(f"near_{c}") for c in others.columns if c not in SQUARE]
-    dealt = others.join(sizes, [*SQUARE]).select(*SQUARE, part, *named)
-    copies = around(asked).join(sizes, [*SQUARE]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    return copies.join(dealt, [*SQUARE, "part"]).where(distance("features", "near_features") <= radius).drop(*SQUARE, "part", "parts")
+def near_pairs(asked: DataFrame, others: DataFrame, key: str, radius: float, most: int | None = None) -> DataFrame:
+    """Distinct ``a, b``: the ``key`` of a row of ``asked`` and that of one of
+    ``others`` within ``radius``. With ``most``, a row that has more than so
+    many others near it is only sure to get so many. Crowded squares are split
+    over tasks."""
+
+    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        found = [np.empty((0, 2), dtype=np.int64)]
+        if len(a) and len(b):
+            keys_a, keys_b = a[key].to_numpy(), b[key].to_numpy()
+            p, q = np.stack(a["features"]), np.stack(b["features"])
+            for at in range(0, len(p), ROWS_AT_ONCE):
+                rows = p[at : at + ROWS_AT_ONCE]
+                squares = np.zeros((len(rows), len(q)))
+                for x, y in zip(rows.T, q.T):
+                    squares += (x[:, None] - y) ** 2
+                near = np.sqrt(squares) <= radius
+                if most is not None:
+                    near &= near.cumsum(axis=1) <= most
+                i, j = np.nonzero(near)
+                found.append(np.unique(np.stack([keys_a[at + i], keys_b[j]], axis=1), axis=0))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*SQUARE).agg(F.ceil(F.count("*") / SQUARE_PART).alias(name))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Rows in one of their ``own`` parts, once for each ``other`` part."""
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        placed = rows.select(*SQUARE, key, "features").join(sizes, [*SQUARE])
+        rows = placed.withColumn(own, F.pmod(F.xxhash64("features"), F.col(own))).withColumn(other, every)
+        return rows.toDF(*rows.columns)  # new columns, since both sides may come from the same rows
+
+    copies = around(asked)
+    sizes = reliable_checkpoint(parts(copies, "part_a").join(parts(others, "part_b"), [*SQUARE]))
+    left, right = dealt(copies, "part_a", "part_b"), dealt(others, "part_b", "part_a")
+    block = [*SQUARE, "part_a", "part_b"]
+    return left.groupBy(*block).cogroup(right.groupBy(*block)).applyInPandas(compare, "a bigint, b bigint").distinct()
+
+
+def cells(side: float, grids: int = GRIDS) -> Column:
+    """A point's cell in each grid: the grid's number and the cell's place."""
+    def cell(grid: int) -> Column:
+        moved = F.transform("features", lambda x, i: F.floor(x / side + F.lit(grid) * (i + 1) % GRIDS / GRIDS))
+        return F.concat(F.array(F.lit(grid).cast("long")), moved)
+
+    return F.array(*[cell(grid) for grid in range(grids)])
 
 
 def where_groups_meet(cores: DataFrame) -> DataFrame:
@@ -45,24 +85,31 @@ def where_groups_meet(cores: DataFrame) -> DataFrame:
     return cores.join(mixed.select(*SQUARE), [*SQUARE], "left_semi")
 
 
-def grouped_cores(cores: DataFrame, radius: float) -> DataFrame:
+def grouped_cores(cores: DataFrame, radius: float, side: float) -> DataFrame:
     """``cores`` with ``group_id``. Core listings of one cell are near each
-    other, so cells are linked, not listings: first through one listing each,
-    then, only where different groups still meet, through all of them."""
-    cells = cores.groupBy("kind", "cell").agg(F.min("spot").alias("cell_id"))
-    cores = reliable_checkpoint(cores.join(cells, ["kind", "cell"]).drop("cell", "n"))
+    other, so groups first form through the cells of all grids. Distances are
+    computed only where different groups still meet, and not within the
+    largest group of a kind."""
+    first = cores.withColumn("cell", cells(side, 1)[0])
+    named = first.groupBy("kind", "cell").agg(F.min("spot").alias("cell_id"))
+    cores = reliable_checkpoint(first.join(named, ["kind", "cell"]).drop("cell"))
 
     def with_groups(links: DataFrame) -> DataFrame:
         found = components(links).toDF("cell_id", "group_id")
         return cores.join(found, "cell_id", "left").withColumn("group_id", F.coalesce("group_id", "cell_id"))
 
-    first = cores.where("spot = cell_id")
-    links = near_pairs(first, first, radius).select(F.col("cell_id").alias("a"), F.col("near_cell_id").alias("b"))
-    grouped = reliable_checkpoint(with_groups(links))
+    placed = cores.select("kind", "cell_id", F.explode(cells(side)).alias("cell")).distinct()
+    least = placed.groupBy("kind", "cell").agg(F.min("cell_id").alias("least"))
+    links = placed.join(least, ["kind", "cell"]).select(F.col("cell_id").alias("a"), F.col("least").alias("b"))
+    grouped = reliable_checkpoint(with_groups(links.where("a != b").distinct()))
+
+    sizes = grouped.groupBy("kind", "group_id").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("kind").agg(F.max_by("group_id", F.struct("n", "group_id")).alias("group_id"))
     meeting = reliable_checkpoint(where_groups_meet(grouped))
-    more = near_pairs(meeting, meeting, radius).where("group_id < near_group_id").select("group_id", "near_group_id").distinct()
+    smaller = meeting.join(largest, ["kind", "group_id"], "left_anti")
+    more = near_pairs(smaller, meeting, "group_id", radius).where("a != b")
     known = grouped.select("cell_id", "group_id").distinct()
-    return with_groups(more.toDF("a", "b").unionAll(known.toDF("a", "b")))
+    return with_groups(more.unionAll(known.toDF("a", "b")))
 
 
 def density_groups(points: DataFrame, radius: float = 1.0, least: int = 5) -> DataFrame:
@@ -75,25 +122,26 @@ def density_groups(points: DataFrame, radius: float = 1.0, least: int = 5) -> Da
     point, and take the smallest group they reach; the rest are ``outlier``.
 
     Equal points are one row with a count. Space is cut into cells so small
-    that all points of a cell are near each other: a cell with enough points
-    needs no distances, and a crowd costs links between cells, not points."""
+    that all points of a cell are near each other: points of a cell with enough
+    of them are core without a distance, and a crowd costs links between cells,
+    not points. Only points in sparse places are held against others."""
     dims = points.select(F.max(F.size("features"))).first()[0] or 1
     side = 0.999 * radius / math.sqrt(dims)
     axes = [F.floor(F.coalesce(F.get("features", F.lit(i)), F.lit(0.0)) / radius).alias(axis) for i, axis in enumerate("xyz")]
     spots = points.groupBy("kind", "features").agg(F.count("*").alias("n"), F.min("id").alias("spot"))
-    spots = spots.select("*", *axes, F.transform("features", lambda x: F.floor(x / side)).alias("cell"))
-    sizes = spots.groupBy("kind", "cell").agg((F.sum("n") >= least).alias("core"))
-    spots = reliable_checkpoint(spots.join(sizes, ["kind", "cell"]))
-
-    counted = near_pairs(spots.where("NOT core").select(*SQUARE, "features", "spot"), spots.select(*SQUARE, "features", "n"), radius)
-    enough = counted.groupBy("spot").agg(F.sum("near_n").alias("near")).where(F.col("near") >= least)
-    more_cores = enough.select("spot", F.lit(True).alias("counted_core"))
-    spots = reliable_checkpoint(
-        spots.join(more_cores, "spot", "left").withColumn("core", F.col("core") | F.coalesce("counted_core", F.lit(False))).drop("counted_core")
-    )
-    cores = reliable_checkpoint(grouped_cores(spots.where("core").drop("core"), radius))
-    others = spots.where("NOT core").select(*SQUARE, "features", "spot")
-    border = near_pairs(others, cores.select(*SQUARE, "features", "group_id"), radius).groupBy("spot").agg(F.min("near_group_id").alias("group_id"))
+    spots = reliable_checkpoint(spots.select("*", *axes))
+
+    placed = spots.select("kind", "spot", "n", F.explode(cells(side)).alias("cell"))
+    crowded = placed.groupBy("kind", "cell").agg(F.sum("n").alias("near")).where(F.col("near") >= least)
+    in_crowds = reliable_checkpoint(placed.join(crowded, ["kind", "cell"], "left_semi").select("spot").distinct())
+
+    # Who isn't core has fewer than ``least`` near it, so all of them are listed.
+    near = reliable_checkpoint(near_pairs(spots.join(in_crowds, "spot", "left_anti"), spots, "spot", radius, least))
+    counted = near.join(spots.select(F.col("spot").alias("b"), "n"), "b").groupBy(F.col("a").alias("spot")).agg(F.sum("n").alias("near"))
+    core_spots = in_crowds.unionAll(counted.where(F.col("near") >= least).select("spot"))
+    cores = reliable_checkpoint(grouped_cores(spots.join(core_spots, "spot", "left_semi"), radius, side)).select("spot", "group_id")
+    reached = near.join(cores.toDF("b", "group_id"), "b").groupBy(F.col("a").alias("spot")).agg(F.min("group_id").alias("group_id"))
+    border = reached.join(cores, "spot", "left_anti")
     found = cores.select("spot", F.lit("core").alias("role"), "group_id").unionAll(border.select("spot", F.lit("border"), "group_id"))
     named = spots.select("kind", "features", "spot").join(found, "spot", "left")
     return points.join(named, ["kind", "features"]).select("id", F.coalesce("role", F.lit("outlier")).alias("role"), "group_id")

@@ -53,6 +53,23 @@ def test_density_groups_equal_brute_force(spark, monkeypatch, part):
     assert density.density_groups(rows.limit(0)).count() == 0
 
 
+def test_a_crowd_is_grouped_without_its_distances(spark, monkeypatch):
+    asked, near_pairs = [], density.near_pairs
+
+    def counted(rows, *others):
+        asked.append(rows.count())
+        return near_pairs(rows, *others)
+
+    monkeypatch.setattr(density, "near_pairs", counted)
+    rng = random.Random(4)
+    crowd = [[rng.uniform(0, 3) for _ in range(3)] for _ in range(3000)]
+    apart = [[4.5, 1.5, 1.5 + i / 100] for i in range(6)]
+    rows = [(i, [1.0], p) for i, p in enumerate(crowd + apart)]
+    found = density.density_groups(spark.createDataFrame(rows, "id bigint, kind array<double>, features array<double>"))
+    assert {(r["role"], r["group_id"]) for r in found.collect()} == {("core", 0), ("core", 3000)}
+    assert sum(asked) < 100
+
+
 def test_amenity_prices_equal_brute_force(spark):
     rng = random.Random(3)
     names = ["Wifi", "wifi ", "Café \"au lait\"", "Pool", "Gym"]
