@@ -1,16 +1,19 @@
 """Review text: normalised corpus, lexicon sentiment, summaries at review,
 listing, neighbourhood and room-type grain, vocabulary and TF-IDF themes.
 
-Everything is native Spark SQL: regular expressions, arrays and
-higher-order functions. Per-document work (term counts, document frequency,
+Text is taken apart in Spark SQL, by regular expressions, arrays and
+higher-order functions; terms are counted in Arrow batches. Per-document work (term counts, document frequency,
 TF-IDF normalisation) happens inside the row, so documents need no ids and
 are never regrouped; the only shuffles carry per-term partial counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,28 +160,35 @@ def adjacent_pairs(tokens: Column, words: Sequence[str] | None = None) -> Column
     return pairs if words is None else F.filter(pairs, lambda pair: pair.isNotNull())
 
 
-def document_terms(corpus: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """One ``terms`` array per document: unigrams, then bigrams."""
+def document_terms(corpus: DataFrame, stop_words: Sequence[str], paired: Sequence[str] | None = None) -> DataFrame:
+    """One ``terms`` array per document: unigrams, then bigrams; with
+    ``paired``, only bigrams of these words."""
     return corpus.select(document_tokens(stop_words).alias("tokens")).select(
-        F.concat("tokens", adjacent_pairs(F.col("tokens"))).alias("terms")
+        F.concat("tokens", adjacent_pairs(F.col("tokens"), paired)).alias("terms")
     )
 
 
 def term_statistics(documents: DataFrame) -> DataFrame:
     """(term, document_frequency, term_count) over documents with an array
-    ``terms``. Each document sorts its terms once; a term counts for the
-    document frequency where it differs from its sorted predecessor."""
-    sorted_terms = documents.select(F.array_sort("terms").alias("t")).where(F.size("t") > 0)
-    t = F.col("t")
-    previous = F.concat(F.array(F.lit(None).cast("string")), F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))))
-    marked = sorted_terms.select(
-        F.explode(
-            F.zip_with(t, previous, lambda x, p: F.struct(x.alias("term"), (p.isNull() | (p != x)).alias("first")))
-        ).alias("e")
-    )
-    return marked.groupBy(F.col("e.term").alias("term")).agg(
-        F.count_if(F.col("e.first")).alias("document_frequency"),
-        F.count(F.lit(1)).alias("term_count"),
+    ``terms``. Terms are counted by batches of documents, so only one row per
+    batch and distinct term is shuffled."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded = batch["terms"].flatten().dictionary_encode(null_encoding="encode")
+            codes, n = coded.indices.to_numpy(), len(coded.dictionary)
+            if n:
+                document = pc.list_parent_indices(batch["terms"]).to_numpy().astype(np.int64)
+                once = np.unique(document * n + codes) % n
+                yield pa.RecordBatch.from_pydict({
+                    "term": coded.dictionary,
+                    "document_frequency": np.bincount(once, minlength=n),
+                    "term_count": np.bincount(codes, minlength=n),
+                })
+
+    counted = documents.select("terms").mapInArrow(count, "term string, document_frequency bigint, term_count bigint")
+    return counted.groupBy("term").agg(
+        F.sum("document_frequency").alias("document_frequency"), F.sum("term_count").alias("term_count")
     )
 
 
@@ -226,9 +236,11 @@ def top_review_terms(corpus: DataFrame, stop_words: Sequence[str] | None = None,
     idf = [math.log((1.0 + n_docs) / (1.0 + r["document_frequency"])) + 1.0 for r in vocab_rows]
     weight = F.create_map(*[F.lit(x) for pair in zip(vocab, idf) for x in pair])
     # Stored, since each weight reads the terms again and Catalyst would
-    # otherwise extract them anew every time.
+    # otherwise extract them anew every time. Only words of the vocabulary's
+    # pairs are paired.
+    paired = sorted({word for term in vocab if " " in term for word in term.split(" ")})
     docs = reliable_checkpoint(
-        document_terms(corpus, stops).select(F.filter("terms", lambda t: t.isin(*vocab)).alias("terms"))
+        document_terms(corpus, stops, paired).select(F.filter("terms", lambda t: t.isin(*vocab)).alias("terms"))
     )
 
     def weighted(term: Column) -> Column:

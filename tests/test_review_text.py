@@ -86,3 +86,12 @@ def test_sample_is_exact_and_repeatable(spark):
     assert len(a) == 300 and sorted(a) == sorted(b)
     assert len({r["id"] for r in a}) == 300
     assert sample_exact(df, 10000, 42, ["id"]).count() == 5000
+
+
+def test_terms_are_counted_before_they_are_moved(spark):
+    rng = random.Random(6)
+    documents = [rng.choices(WORDS, k=rng.randrange(12)) for _ in range(200)]
+    found = review_text.term_statistics(spark.createDataFrame([(d,) for d in documents], "terms array<string>"))
+    held, times = Counter(w for d in documents for w in set(d)), Counter(w for d in documents for w in d)
+    assert {tuple(r) for r in found.collect()} == {(w, held[w], times[w]) for w in times}
+    assert "Generate" not in found._jdf.queryExecution().toString()  # no row for each word
