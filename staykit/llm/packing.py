@@ -32,6 +32,8 @@ RANK_GROUPS = 64
 #: In patterns of three or more, the first document is followed by equal ones.
 PATTERN_FOLLOWERS = (2, 3, 4)
 FIT_STEPS = 200
+#: Texts whose ids a task holds at once before it hands them on.
+TEXTS_AT_ONCE = 500
 
 
 class Slot(NamedTuple):
@@ -138,7 +140,7 @@ def tokenised_pieces(docs: DataFrame, definition: bytes, capacity: int = SEQUENC
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(shared.value)
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoder.encode(text.as_py()) + end

@@ -10,6 +10,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -376,3 +377,16 @@ def test_every_stage_hands_on_the_columns_of_documents(spark, texts):
     docs = frame(spark, texts)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, "").columns == docs.columns
+
+
+def test_token_ids_are_handed_on_in_small_batches(spark, monkeypatch):
+    class Texts:
+        def mapInArrow(self, run, schema):
+            return run
+
+    monkeypatch.setattr(packing, "whole_texts", lambda docs: Texts())
+    run = packing.tokenised_pieces(spark.range(1), packing.tokenizer_file(packing.TOKENIZER))
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(1200)), "text": ["some words"] * 1200})
+    batches = list(run(iter([texts])))
+    assert [doc_id for b in batches for doc_id in b["doc_id"].to_pylist()] == list(range(1200))
+    assert max(b.num_rows for b in batches) <= 500
