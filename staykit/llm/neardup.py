@@ -10,7 +10,9 @@ Documents are compared in rounds. In each, every bucket names leaders, first
 the document that meets the most others, as an original does that copies were
 made from, and every other group's documents there are held against them alone.
 Pairs that look alike are verified by a banded alignment of the two texts, and
-verified links join groups. A leader has then met its whole bucket and leaves
+verified links join groups. After the first round, when few documents are left
+but a leader may meet crowds of them, they are compared in blocks, and pairs
+that have too few words in common to be similar are never made. A leader has then met its whole bucket and leaves
 it; rounds end when no bucket holds documents of several groups.
 """
 
@@ -41,6 +43,11 @@ DEVIATIONS = 2.5
 MORE_LEADERS = 32
 #: Places by which matched words may lie apart in the first try.
 NARROW_BAND = 64
+#: Labelled words of a text are counted in so many bins for a bound on the words
+#: that two texts share.
+WORD_BINS = 4096
+#: Documents of one bucket that are compared with others as one block.
+BLOCK_DOCUMENTS = 64
 #: Up to so many pairs, the ids in them are broadcast (16 bytes a pair).
 BROADCAST_PAIRS = 500_000
 #: Texts of a round's pairs are broadcast up to this size, and the pairs dealt
@@ -115,6 +122,56 @@ def look_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def word_bins(text: bytes) -> tuple[bytes, int]:
+    """Bits of the bins that hold a labelled word of the text, then of those
+    that hold two, and the number of words beyond two in a bin."""
+    words = word_hashes(text)
+    counts = np.bincount((labelled(words) % np.uint64(WORD_BINS)).astype(np.int64) if len(words) else [], minlength=WORD_BINS)
+    return np.packbits([counts > 0, counts > 1]).tobytes(), int(np.maximum(counts - 2, 0).sum())
+
+
+def most_shared(bins: np.ndarray, beyond: np.ndarray, other: np.ndarray, other_beyond: int) -> np.ndarray:
+    """Upper bounds of the words that texts share with another one, and so of
+    the words that an alignment can match."""
+    return np.bitwise_count(bins & other).sum(axis=1, dtype=np.int64) + np.minimum(beyond, other_beyond)
+
+
+def bin_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [word_bins(text.as_py().encode()) for text in batch["text"]]
+        yield pa.RecordBatch.from_arrays(
+            [batch["content"], pa.array([f[0] for f in found], pa.binary()), pa.array([f[1] for f in found], pa.int64())],
+            ["content", "bins", "beyond"],
+        )
+
+
+def block_columns(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
+    """Ids, groups, numbers of words, smallest hashes, bins and words beyond
+    them of the documents in a block."""
+    documents = block.values
+    ids, groups, n_words, beyond = (documents.field(c).to_numpy() for c in ("doc_id", "group_id", "n_words", "beyond"))
+    minima = np.frombuffer(b"".join(documents.field("minima").to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
+    bins = np.frombuffer(b"".join(documents.field("bins").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+    return ids, groups, n_words, minima, bins, beyond
+
+
+def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a leader and a document of another group that look alike and
+    may share enough words to be similar."""
+    for batch in batches:
+        for documents, leaders in zip(batch["documents"], batch["leaders"]):
+            ids, groups, n_words, minima, bins, beyond = block_columns(documents)
+            found = []
+            for leader, group, words, smallest, own_bins, own_beyond in zip(*block_columns(leaders)):
+                longer, shorter = np.maximum(n_words, words), np.minimum(n_words, words)
+                at = np.flatnonzero((groups != group) & (shorter >= SIMILARITY * longer))
+                at = at[(minima[at] == smallest).sum(axis=1) >= least_agreeing(longer[at], shorter[at])]
+                at = at[most_shared(bins[at], beyond[at], own_bins, own_beyond) >= SIMILARITY * longer[at]]
+                found.append(np.stack([np.minimum(ids[at], leader), np.maximum(ids[at], leader)]))
+            a, b = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
 def meeting_rows(distinct: DataFrame) -> DataFrame:
     """``bucket, doc_id, n_words, met, group_id`` for documents that share a
     bucket: ``met`` counts the documents they meet over all buckets; each is
@@ -149,6 +206,34 @@ def pairs_with_leaders(rows: DataFrame, leaders: DataFrame, sketches: DataFrame)
     return pairs.mapInArrow(look_alike, "a bigint, b bigint").distinct()
 
 
+def crowd_sketches(rows: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Number of words, smallest hashes and bins of the documents in ``rows``,
+    stored."""
+    ids = reliable_checkpoint(rows.select("doc_id").distinct())
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_PAIRS else ids
+    firsts = distinct.select("content", "doc_id", "n_words", "minima").join(ids, "doc_id", "left_semi")
+    binned = texts.join(ids, "doc_id", "left_semi").select("content", "text").mapInArrow(
+        bin_words, "content binary, bins binary, beyond bigint"
+    )
+    return reliable_checkpoint(firsts.join(binned.dropDuplicates(["content"]), "content").drop("content"))
+
+
+def pairs_in_blocks(rows: DataFrame, leaders: DataFrame, crowd: DataFrame) -> DataFrame:
+    """Like ``pairs_with_leaders``, but without the pairs that share too few
+    words, and with a row for each two blocks of a bucket instead of each two
+    documents."""
+    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+
+    def blocks(members: DataFrame, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
+        document = F.struct("doc_id", "group_id", "n_words", "minima", "bins", "beyond")
+        own = members.select("bucket", "doc_id", "group_id").join(sizes, "bucket").join(crowd, "doc_id")
+        return own.groupBy("bucket", block).agg(F.collect_list(document).alias(name)).drop("block")
+
+    met = blocks(rows, "documents").join(blocks(leaders, "leaders"), "bucket")
+    return met.select("documents", "leaders").mapInArrow(compare_blocks, "a bigint, b bigint").distinct()
+
+
 def still_open(rows: DataFrame, leaders: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows whose bucket still holds several groups without its past leaders,
     which have been held against every document there."""
@@ -195,13 +280,21 @@ def aligned_similarity(a: list[int], b: list[int], least: float = SIMILARITY) ->
     return matched_words(a, b, band) / longer
 
 
+def shared_words(a: np.ndarray, b: np.ndarray) -> int:
+    """Words that two texts have in common, in any order, with repeats."""
+    (words_a, times_a), (words_b, times_b) = (np.unique(x, return_counts=True) for x in (a, b))
+    _, at_a, at_b = np.intersect1d(words_a, words_b, assume_unique=True, return_indices=True)
+    return int(np.minimum(times_a[at_a], times_b[at_b]).sum())
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two texts align with at least ``SIMILARITY``. Equal beginnings
+    """Whether two texts align with at least ``SIMILARITY``. Texts that share
+    too few words in any order are not aligned. Equal beginnings
     and ends are matched at once; a narrow band, which suffices for most
     copies, is tried before the widest that could still succeed."""
     longer, shorter = max(len(a), len(b)), min(len(a), len(b))
     needed = math.ceil(SIMILARITY * longer)
-    if shorter < needed:
+    if shorter < needed or shared_words(a, b) < needed:
         return False
     differ = np.flatnonzero(a[:shorter] != b[:shorter])
     start = int(differ[0]) if len(differ) else shorter
@@ -283,7 +376,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups, unlike, leaders_each, turn = no_pairs.toDF("doc_id", "group_id"), no_pairs, 1, 0
     while not rows.isEmpty():
         leaders = reliable_checkpoint(named_leaders(rows, leaders_each, single_first=turn > 1))
-        tried = verified(pairs_with_leaders(rows, leaders, distinct).join(unlike, ["a", "b"], "left_anti"), texts)
+        if turn == 1:
+            crowd = crowd_sketches(rows, distinct, texts)
+        pairs = pairs_in_blocks(rows, leaders, crowd) if turn else pairs_with_leaders(rows, leaders, distinct)
+        tried = verified(pairs.join(unlike, ["a", "b"], "left_anti"), texts)
         unlike = unlike.unionAll(tried.where("NOT similar").select("a", "b"))
         groups = components(tried.where("similar").select("a", "b").unionAll(groups.toDF("a", "b")))
         rows = reliable_checkpoint(still_open(rows, leaders, groups))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import base64
 import hashlib
 import os
@@ -240,6 +241,30 @@ def test_evenly_spread_edits_are_found(spark):
     assert sum(rows[60 + i]["group_id"] == i for i in range(60)) >= 58
 
 
+def test_few_texts_are_aligned_that_only_share_a_passage(spark, monkeypatch):
+    rng = random.Random(15)
+    passage = sentence(rng, 300)
+    docs = [f"{with_words_replaced(rng, sentence(rng, 85), range(85))} {passage}" for _ in range(120)]
+    docs.append(with_words_replaced(rng, docs[70], range(0, 385, 20)))
+    tried, verified = [], neardup.verified
+    monkeypatch.setattr(neardup, "verified", lambda pairs, texts: tried.append(pairs.count()) or verified(pairs, texts))
+    rows = by_id(neardup.near_duplicates(frame(spark, docs)))
+    assert {i: r["group_id"] for i, r in rows.items() if i != r["group_id"]} == {120: 70}
+    assert sum(tried) < 10 * len(docs)
+
+
+def test_word_bins_bound_the_words_that_texts_share():
+    rng = random.Random(16)
+    for n in (0, 5, 400, 9000):
+        a, b = (" ".join(f"w{rng.randrange(n + 1)}" for _ in range(n)).encode() for _ in "ab")
+        (bins, beyond), (other, other_beyond) = neardup.word_bins(a), neardup.word_bins(b)
+        rows = np.frombuffer(bins, dtype=np.uint64).reshape(1, -1)
+        most = neardup.most_shared(rows, np.array([beyond]), np.frombuffer(other, dtype=np.uint64), other_beyond)[0]
+        shared = neardup.shared_words(neardup.word_hashes(a), neardup.word_hashes(b))
+        assert shared == (collections.Counter(a.split()) & collections.Counter(b.split())).total()
+        assert shared <= most <= n
+
+
 def test_alignment_equals_plain_dynamic_programming():
     rng = random.Random(8)
     for _ in range(60):
