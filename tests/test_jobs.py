@@ -3,7 +3,7 @@ rerun, and resume after a failed stage."""
 
 from __future__ import annotations
 
-from staykit.operators import enrichment
+from staykit.operators import enrichment, profiling
 from staykit.plans import jobs, profiles
 from staykit.sources.raw import read_table
 from staykit.sources.store import Workspace
@@ -95,8 +95,6 @@ def test_profile_counts_and_samples(spark, odd_dir):
 
 
 def test_profiles_of_an_empty_table_list_every_column(spark):
-    from staykit.operators import profiling
-
     empty = spark.createDataFrame([], "a string, b double, _file string, _row bigint")
     exact = profiling.table_profile("t", empty, ["_file", "_row"]).collect()
     approx = profiling.approx_table_profile("t", empty.drop("_file", "_row")).collect()
@@ -116,3 +114,22 @@ def test_warehouse_master_reads_the_stored_clean_tables(spark, sf0001, monkeypat
     jobs.warehouse_build(spark, sf0001)
     stored = Workspace.for_source(spark, sf0001).root
     assert read and all(f"{stored}/tables/wh_clean_" in path for path in read)
+
+
+def test_samples_and_distinct_values_come_from_few_cells(spark):
+    long_text = "made up for the test " * 5
+    rows = [
+        (f"part-{i % 3}", i // 3, None if i < 900 else f"{long_text}{i % 50}", "NA" if i % 2 else str(i % 7), 5 if i in (11, 2000) else None)
+        for i in range(3000)
+    ]
+    rows += rows[:4]
+    df = spark.createDataFrame(rows, "_file string, _row bigint, text string, few string, rare int").repartition(7)
+    found = {r["column_name"]: r for r in profiling.table_profile("t", df, ["_file", "_row"]).collect()}
+    for place, name in enumerate(("text", "few", "rare"), start=2):
+        filled = [str(r[place]) for r in sorted(rows, key=lambda r: r[:2]) if r[place] not in (None, "NA")]
+        assert found[name]["unique_count"] == len(set(filled))
+        assert found[name]["sample_values"] == " | ".join(filled[:3])
+
+    cells = df.selectExpr("0 AS pos", "few AS value", "_file AS _o0", "_row AS _o1").where("value != 'NA'")
+    leading = profiling.leading_cells(cells, 2, 3)
+    assert 3 <= leading.count() < 20 and leading.columns == cells.columns
