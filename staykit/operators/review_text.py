top_review_terms: weigh terms in batches of reviews

Symptom: top_review_terms used far more CPU than reading and counting its words needs.
Fix: Weights are computed with NumPy for a batch of reviews at once and summed per term there; nothing is stored in between.
Effect: at 1 GB of input CPU 1248 -> 984 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7159 -> 4388 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 78 -> 46 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1335 -> 922 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,14 +2,15 @@
 listing, neighbourhood and room-type grain, vocabulary and TF-IDF themes.
 
 Text is taken apart in Spark SQL, by regular expressions, arrays and
-higher-order functions; terms are counted in Arrow batches. Per-document work (term counts, document frequency,
-TF-IDF normalisation) happens inside the row, so documents need no ids and
-are never regrouped; the only shuffles carry per-term partial counts.
+higher-order functions; terms are counted and weighted in Arrow batches that
+hold whole documents, so documents need no ids and are never regrouped; the only
+shuffles carry partial counts and sums per term.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -215,6 +216,30 @@ def review_vocabulary(corpus: DataFrame, stop_words: Sequence[str] | None = None
     return words.unionByName(term_statistics(pairs)).where(in_range).orderBy(*by_count).limit(size)
 
 
+def summed_weights(documents: DataFrame, idf: Mapping[str, float]) -> DataFrame:
+    """(term, weight): the TF-IDF weights of each term in ``idf``, normalised
+    within each document's array ``terms`` and summed over all documents. They
+    are summed by batches of documents, so only one row per batch and term is
+    shuffled."""
+    vocabulary, factors = list(idf), np.array(list(idf.values()))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = pc.index_in(batch["terms"].flatten(), value_set=pa.array(vocabulary))
+            document = pc.list_parent_indices(batch["terms"]).filter(codes.is_valid()).to_numpy().astype(np.int64)
+            held, times = np.unique(document * len(vocabulary) + codes.drop_null().to_numpy(), return_counts=True)
+            if len(held):
+                document, term = np.divmod(held, len(vocabulary))
+                weights = times * factors[term]
+                norms = np.sqrt(np.bincount(document, weights * weights))
+                sums = np.bincount(term, weights / norms[document], minlength=len(vocabulary))
+                yield pa.RecordBatch.from_pydict({"term": vocabulary, "weight": sums})
+
+    return documents.select("terms").mapInArrow(weigh, "term string, weight double").groupBy("term").agg(
+        F.sum("weight").alias("weight")
+    )
+
+
 def top_review_terms(corpus: DataFrame, stop_words: Sequence[str] | None = None, k: int = 30, min_df: int = 20,
                      max_df: float = 0.8, size: int = 50) -> DataFrame:
     """Mean L2-normalised TF-IDF weight of each vocabulary term over all N
@@ -222,37 +247,19 @@ def top_review_terms(corpus: DataFrame, stop_words: Sequence[str] | None = None,
     ``k`` highest, ties by term.
 
     The vocabulary (at most ``size`` terms) is the only thing brought to the
-    driver; weights are computed within each document's row, and only sums per
-    term are shuffled."""
+    driver."""
     stops = default_stop_words() if stop_words is None else list(stop_words)
     vocab_rows = review_vocabulary(corpus, stops, min_df, max_df, size).collect()
     spark = corpus.sparkSession
     if not vocab_rows:
         return spark.createDataFrame([], "term string, average_tfidf_score double")
     n_docs = corpus.count()
-    import math
-
-    vocab = [r["term"] for r in vocab_rows]
-    idf = [math.log((1.0 + n_docs) / (1.0 + r["document_frequency"])) + 1.0 for r in vocab_rows]
-    weight = F.create_map(*[F.lit(x) for pair in zip(vocab, idf) for x in pair])
-    # Stored, since each weight reads the terms again and Catalyst would
-    # otherwise extract them anew every time. Only words of the vocabulary's
-    # pairs are paired.
-    paired = sorted({word for term in vocab if " " in term for word in term.split(" ")})
-    docs = reliable_checkpoint(
-        document_terms(corpus, stops, paired).select(F.filter("terms", lambda t: t.isin(*vocab)).alias("terms"))
-    )
-
-    def weighted(term: Column) -> Column:
-        times = F.size("terms") - F.size(F.array_remove("terms", term))
-        return F.struct(term.alias("term"), (times * F.element_at(weight, term)).alias("w"))
-
-    weights = docs.select(F.transform(F.array_distinct("terms"), weighted).alias("weights"))
-    norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, x: total + x["w"] * x["w"]))
-    scores = (
-        weights.select(norm.alias("norm"), F.explode("weights").alias("x"))
-        .groupBy(F.col("x.term").alias("term"))
-        .agg((F.sum(F.col("x.w") / F.col("norm")) / F.lit(float(n_docs))).alias("average_tfidf_score"))
+    idf = {r["term"]: math.log((1.0 + n_docs) / (1.0 + r["document_frequency"])) + 1.0 for r in vocab_rows}
+    # Only words of the vocabulary's pairs are paired.
+    paired = sorted({word for term in idf if " " in term for word in term.split(" ")})
+    documents = document_terms(corpus, stops, paired).select(F.filter("terms", lambda t: t.isin(*idf)).alias("terms"))
+    scores = summed_weights(documents, idf).select(
+        "term", (F.col("weight") / F.lit(float(n_docs))).alias("average_tfidf_score")
     )
     return scores.orderBy(F.col("average_tfidf_score").desc(), F.col("term").asc()).limit(k)
 

@@ -95,3 +95,14 @@ def test_terms_are_counted_before_they_are_moved(spark):
     held, times = Counter(w for d in documents for w in set(d)), Counter(w for d in documents for w in d)
     assert {tuple(r) for r in found.collect()} == {(w, held[w], times[w]) for w in times}
     assert "Generate" not in found._jdf.queryExecution().toString()  # no row for each word
+
+
+def test_weights_are_summed_before_they_are_moved(spark):
+    documents = [["great", "stay", "great", "odd"], ["stay"], ["odd"], [], None, ["stay"]]
+    frame = spark.createDataFrame([(d,) for d in documents], "terms array<string>").repartition(3)
+    idf = {"stay": 1.0, "great": 1.5, "view": 2.0}
+    found = review_text.summed_weights(frame, idf)
+    norm = math.sqrt(3.0**2 + 1.0**2)
+    weights = {r["term"]: r["weight"] for r in found.collect()}
+    assert weights == pytest.approx({"stay": 2 + 1 / norm, "great": 3 / norm, "view": 0.0})
+    assert "Generate" not in found._jdf.queryExecution().toString()  # no row for each term of a document
